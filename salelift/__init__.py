@@ -6,4 +6,12 @@ function takes and returns Spark DataFrames, so jobs compose with ``df.transform
 scale with the cluster.
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# The few Python-side operators (Arrow batches in mapInPandas/applyInPandas) are shipped
+# to executors by value, so executors do not need this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
 __all__ = ["session"]

@@ -40,3 +40,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared checkpoint folder")
     return root.rstrip("/")
+
+
+def reuse(df):
+    """Materialise a DataFrame that several actions will read.
+
+    With a shared checkpoint folder the data is written there and the lineage cut
+    (reliable checkpoint, survives lost executors); otherwise it is cached.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+        return df.checkpoint(eager=True)
+    return df.cache()
