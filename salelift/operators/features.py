@@ -144,7 +144,7 @@ def model_feature_columns(features: DataFrame) -> list[str]:
     return MODEL_FEATURES + tag_columns(features)
 
 
-def scaled_features(split: DataFrame, features: list[str]) -> DataFrame:
+def scaled_features(split: DataFrame, features: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
     """Each feature divided by its sample standard deviation over training rows (no centring);
     0 when that deviation is 0 or undefined.  The key column ``index`` stays the row's
     key; its scaled value as a feature is named ``index_scaled``.
@@ -162,4 +162,4 @@ def scaled_features(split: DataFrame, features: list[str]) -> DataFrame:
             cols.append(F.lit(0.0).alias(out))
         else:
             cols.append((F.col(f).cast("double") / F.lit(float(s))).alias(out))
-    return split.select("app_id", "index", "is_train", *cols)
+    return split.select("app_id", "index", "is_train", *keep, *cols)

@@ -113,7 +113,8 @@ def regression_metrics(pred: DataFrame, label: str, prediction: str, n_features:
     """RMSE, MAE, R2 = 1 - SSE/SST (SST around the test mean) and adjusted R2 per group.
 
     One aggregate: SST is ``var_pop(label) * n`` (numerically stable).  Metrics are
-    null without scored rows, R2 also when SST is 0, adjusted R2 also when n <= p + 1.
+    null without scored rows or when the test label is constant (SST 0); adjusted R2
+    also when n <= p + 1.
     """
     scored = pred.filter(F.col(prediction).isNotNull() & F.col(label).isNotNull())
     err = F.col(label).cast("double") - F.col(prediction)
@@ -121,11 +122,13 @@ def regression_metrics(pred: DataFrame, label: str, prediction: str, n_features:
     agg = scored.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.sum(err * err).alias("_sse"), F.avg(F.abs(err)).alias("_mae"),
         (F.var_pop(F.col(label).cast("double")) * F.count(F.lit(1))).alias("_sst"))
-    r2 = F.when(F.col("_sst") > 0, F.lit(1.0) - F.col("_sse") / F.col("_sst"))
+    varies = F.col("_sst") > 0
+    r2 = F.when(varies, F.lit(1.0) - F.col("_sse") / F.col("_sst"))
     adj = F.when(F.col("_n") > n_features + 1,
                  F.lit(1.0) - (F.lit(1.0) - r2) * (F.col("_n") - 1) / (F.col("_n") - n_features - 1))
     return agg.select(*keys, F.col("_n").cast("bigint").alias("n_scored"),
-                      F.sqrt(F.col("_sse") / F.col("_n")).alias("rmse"), F.col("_mae").alias("mae"),
+                      F.when(varies, F.sqrt(F.col("_sse") / F.col("_n"))).alias("rmse"),
+                      F.when(varies, F.col("_mae")).alias("mae"),
                       r2.alias("r2"), adj.alias("adjusted_r2"))
 
 
