@@ -12,7 +12,7 @@ import html as _html
 import re as _re
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from salelift.functions import id_after_app, parse_price
 
@@ -27,7 +27,7 @@ HREF = r"""(?is)<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)')"""
 _TAG = _re.compile(r"<[^>]*>")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def cell_text(cells: pd.Series) -> pd.Series:
     """Visible text of an HTML fragment: tags removed, entities decoded, ends stripped."""
     return cells.map(lambda s: None if s is None else _html.unescape(_TAG.sub("", s)).strip())
