@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salelift.operators import catalog as ops
 from salelift.operators import payloads
 from salelift.operators import players
+from salelift.plans import sql_fragments as _q
 from salelift.sources.tables import read_table
 from salelift.sources.writers import write_csv, write_single_csv
 
@@ -64,3 +65,21 @@ def write_genre_price_report(spark: SparkSession, data_dir: str, out_dir: str) -
 def approx_genre_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact counts and approximate medians per named genre, for very large catalogs."""
     return ops.approx_genre_median(genre_rows(spark, data_dir))
+
+
+# Distinct cleaned player-count records.
+CLEAN_PLAYER_COUNTS_SQL = "WITH" + _q.PLAYER_CTES + "SELECT * FROM player_counts"
+
+# Per game, the record of its last valid line.
+LATEST_PLAYER_COUNT_SQL = "WITH" + _q.PLAYER_CTES + """
+SELECT app_id, arg_max(title, line_no) AS title, arg_max(players, line_no) AS players
+FROM pl_records WHERE app_id IS NOT NULL AND players IS NOT NULL GROUP BY app_id
+"""
+
+# Paid catalog games with their player counts.
+PAID_CATALOG_PLAYERS_SQL = "WITH" + _q.PAID_CATALOG_CTES + "SELECT * FROM paid_catalog"
+
+# Mean and exact median price per named genre.
+GENRE_PRICE_REPORT_SQL = "WITH" + _q.GENRE_ROW_CTES + """
+SELECT name, avg(price) AS avg_price, quantile_cont(price, 0.5) AS med_val FROM genre_rows GROUP BY name
+"""

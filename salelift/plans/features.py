@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salelift.operators import features as ops
 from salelift.operators import payloads
+from salelift.plans import sql_fragments as _q
 from salelift.plans.episodes import sale_episodes
 from salelift.sources.tables import read_table
 from salelift.sources.writers import write_parquet
@@ -69,3 +70,45 @@ def scaled_sale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model features divided by their training-row sample deviation, without centring."""
     split = ops.with_split(sale_features(spark, data_dir))
     return ops.scaled_features(split, ops.model_feature_columns(split))
+
+
+def _effect_sql(dim: str) -> str:
+    return ("WITH" + _q.TIMELINE_CTES.format(src="price_changes") + "," + _q.EPISODE_CTES + "," + _q.APP_DETAIL_CTES
+            + "," + _q.FEATURE_CTES + f"""
+SELECT {dim}, CAST(count(*) AS BIGINT) AS n, avg(sale_increase_rate) AS avg_sale_increase_rate,
+       avg(normal_increase_rate) AS avg_normal_increase_rate, avg(effect_min) AS avg_effect_min,
+       avg(effect_plus) AS avg_effect_plus
+FROM features GROUP BY {dim}
+""")
+
+
+# Plain group means of the sale and after-sale rates and both effects, per dimension.
+EFFECT_BY_HISTORICAL_LOW_SQL = _effect_sql("historical_low")
+EFFECT_BY_YEAR_SQL = _effect_sql("year")
+EFFECT_BY_REVIEW_SCORE_SQL = _effect_sql("review_score")
+EFFECT_BY_PRICE_BAND_SQL = _effect_sql("sale_price_scale")
+EFFECT_BY_DISCOUNT_SQL = _effect_sql("discount")
+
+# Mean effects per genre id and record-low flag.
+EFFECT_BY_GENRE_SQL = ("WITH" + _q.TIMELINE_CTES.format(src="price_changes") + "," + _q.EPISODE_CTES + ","
+                       + _q.APP_DETAIL_CTES + "," + _q.FEATURE_CTES + """
+SELECT g.genre_id, f.historical_low, CAST(count(*) AS BIGINT) AS n, avg(f.effect_min) AS avg_effect_min,
+       avg(f.effect_plus) AS avg_effect_plus
+FROM features f JOIN (SELECT app_id, unnest(list_distinct(genres)) AS genre_id FROM game_tags) g ON g.app_id = f.app_id
+GROUP BY g.genre_id, f.historical_low
+""")
+
+# Mean reviews at sale start per ten-dollar band.
+POPULARITY_BY_PRICE_BAND_SQL = ("WITH" + _q.TIMELINE_CTES.format(src="price_changes") + "," + _q.EPISODE_CTES + ","
+                                + _q.APP_DETAIL_CTES + "," + _q.FEATURE_CTES + """
+SELECT sale_price_scale, avg(popularity) AS avg_popularity FROM features GROUP BY sale_price_scale
+""")
+
+# Reproducible 70/30 split by an MD5 bucket of the row key.
+TRAIN_TEST_ASSIGNMENT_SQL = ("WITH" + _q.TIMELINE_CTES.format(src="price_changes") + "," + _q.EPISODE_CTES + ","
+                             + _q.APP_DETAIL_CTES + "," + _q.FEATURE_CTES + """
+SELECT app_id, index,
+       (CAST('0x' || substr(md5('1339:' || CAST(app_id AS VARCHAR) || ':' || CAST(index AS VARCHAR)), 1, 8) AS BIGINT)
+        % 100) < 70 AS is_train
+FROM features
+""")

@@ -12,6 +12,7 @@ from salelift.operators import models
 from salelift.operators import payloads
 from salelift.operators.players import clean_player_counts
 from salelift.operators.profiling import approx_quartiles, box_stats, describe_by
+from salelift.plans import sql_fragments as _q
 from salelift.session import reuse
 from salelift.sources.tables import read_table
 
@@ -185,3 +186,74 @@ def review_totals_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("s_t") - F.col("l_t")).alias("total_gap"),
                     share(F.col("s_p"), F.col("s_t")).alias("service_positive_share"),
                     share(F.col("l_p"), F.col("l_t")).alias("log_positive_share")))
+
+
+# The capped cohort table.
+PLAYER_COHORT_TABLE_SQL = "WITH" + _q.COHORT_CTES + "SELECT * FROM capped"
+
+# Joined games per release year.
+GAMES_PER_RELEASE_YEAR_SQL = "WITH" + _q.COHORT_CTES + """
+SELECT year, CAST(count(*) AS BIGINT) AS n FROM cohort_joined GROUP BY year
+"""
+
+# Count, mean, sample deviation, min and max per cohort and column.
+COHORT_PROFILE_SQL = "WITH" + _q.COHORT_CTES + """
+SELECT cohort, "column", CAST(count(value) AS BIGINT) AS n, avg(value) AS mean, stddev_samp(value) AS stddev,
+       min(value) AS min, max(value) AS max
+FROM cohort_values GROUP BY cohort, "column"
+"""
+
+# Exact quartiles, whiskers and outlier counts per cohort and column.
+COHORT_BOX_STATS_SQL = "WITH" + _q.COHORT_CTES + """,
+q AS (
+  SELECT cohort, "column", quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+         quantile_cont(value, 0.75) AS q3
+  FROM cohort_values WHERE value IS NOT NULL GROUP BY cohort, "column"),
+lim AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT l.cohort, l."column", l.q1, l.median, l.q3,
+       min(v.value) FILTER (WHERE v.value >= l.lo) AS lower_whisker,
+       max(v.value) FILTER (WHERE v.value <= l.hi) AS upper_whisker,
+       CAST(count(*) FILTER (WHERE v.value < l.lo OR v.value > l.hi) AS BIGINT) AS n_outliers
+FROM lim l JOIN cohort_values v ON v.cohort = l.cohort AND v."column" = l."column" AND v.value IS NOT NULL
+GROUP BY l.cohort, l."column", l.q1, l.median, l.q3
+"""
+
+# Least-squares line per cohort and its test-split error.
+PLAYER_LINEAR_BY_COHORT_SQL = "WITH" + _q.COHORT_CTES + """,
+counts AS (
+  SELECT cohort, CAST(count(*) FILTER (WHERE is_train) AS BIGINT) AS n_train,
+         CAST(count(*) FILTER (WHERE NOT is_train) AS BIGINT) AS n_test
+  FROM player_split GROUP BY cohort),
+m AS (
+  SELECT cohort, count(*) AS n, sum((players - prediction) * (players - prediction)) AS sse,
+         avg(abs(players - prediction)) AS mae, var_pop(players) * count(*) AS sst
+  FROM player_scored WHERE NOT is_train AND prediction IS NOT NULL GROUP BY cohort)
+SELECT c.cohort, c.n_train, c.n_test, l.slope, l.intercept,
+       CASE WHEN m.sst > 0 THEN sqrt(m.sse / m.n) END AS rmse,
+       CASE WHEN m.sst > 0 THEN m.mae END AS mae,
+       CASE WHEN m.sst > 0 THEN 1 - m.sse / m.sst END AS r2,
+       CASE WHEN m.sst > 0 AND m.n > 2 THEN 1 - (m.sse / m.sst) * (m.n - 1) / (m.n - 2) END AS adjusted_r2
+FROM counts c LEFT JOIN player_lines_fit l ON l.cohort = c.cohort LEFT JOIN m ON m.cohort = c.cohort
+"""
+
+# Per cohort, the twenty test games with the most players and the line's prediction.
+TOP_PLAYER_PREDICTIONS_SQL = "WITH" + _q.COHORT_CTES + """
+SELECT cohort, CAST(rank AS INTEGER) AS rank, app_id, total_reviews, players, prediction FROM (
+  SELECT *, row_number() OVER (PARTITION BY cohort ORDER BY players DESC, app_id, total_reviews) AS rank
+  FROM player_scored WHERE NOT is_train)
+WHERE rank <= 20
+"""
+
+# Service against log totals at the 2018-07-01 cutoff.
+REVIEW_TOTALS_CROSS_CHECK_SQL = "WITH" + _q.SUMMARY_CTES + "," + _q.COUNTED_CTE + """,
+log AS (
+  SELECT app_id,
+         count(*) FILTER (WHERE created_at <= TIMESTAMPTZ '2018-07-01 00:00:00+00') AS t,
+         count(*) FILTER (WHERE created_at <= TIMESTAMPTZ '2018-07-01 00:00:00+00' AND voted_up) AS p
+  FROM counted GROUP BY app_id)
+SELECT s.app_id, s.total_reviews AS service_total, CAST(l.t AS BIGINT) AS log_total,
+       CAST(s.total_reviews - l.t AS BIGINT) AS total_gap,
+       CASE WHEN s.total_reviews <> 0 THEN CAST(s.total_positive AS DOUBLE) / s.total_reviews END AS service_positive_share,
+       CASE WHEN l.t <> 0 THEN CAST(l.p AS DOUBLE) / l.t END AS log_positive_share
+FROM snapshot_2018 s JOIN log l ON l.app_id = s.app_id
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from salelift.operators import payloads as ops
 from salelift.operators.features import multi_hot
+from salelift.plans import sql_fragments as _q
 from salelift.sources.tables import read_table
 from salelift.sources.writers import write_csv
 
@@ -79,3 +80,40 @@ def summary_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return (summaries(spark, data_dir).groupBy("cutoff_date", "status")
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_fetches"),
                  F.countDistinct("app_id").cast("bigint").alias("n_apps")))
+
+
+# Genre and category ids per game from the latest accepted payload.
+APP_TAG_EXTRACTION_SQL = "WITH" + _q.APP_DETAIL_CTES + "SELECT app_id, genres, categories FROM game_tags"
+
+# Genre id to the first name seen.
+GENRE_DICTIONARY_SQL = "WITH" + _q.APP_DETAIL_CTES + "SELECT id, name FROM genre_dict"
+
+# Category id to the first name seen, from payloads holding both lists.
+CATEGORY_DICTIONARY_SQL = "WITH" + _q.APP_DETAIL_CTES + """,
+cat_entries AS (
+  SELECT a.fetched_at, a.fetch_id, r.pos,
+         json_extract_string(a.entry, '$.data.categories[' || r.pos || '].id') AS id,
+         json_extract_string(a.entry, '$.data.categories[' || r.pos || '].description') AS name
+  FROM ad_status a,
+       LATERAL (SELECT unnest(range(CAST(json_array_length(json_extract(a.entry, '$.data.categories')) AS BIGINT))) AS pos) r
+  WHERE a.tag_ok AND a.has_categories)
+SELECT id, arg_min(name, (fetched_at, fetch_id, pos)) AS name FROM cat_entries WHERE id IS NOT NULL GROUP BY id
+"""
+
+# Release year of every released game.
+RELEASE_YEAR_EXTRACTION_SQL = "WITH" + _q.APP_DETAIL_CTES + "," + _q.RELEASE_YEAR_CTES + "SELECT * FROM release_years"
+
+# Fetches and games per payload status.
+PAYLOAD_STATUS_COUNTS_SQL = "WITH" + _q.APP_DETAIL_CTES + """
+SELECT status, CAST(count(*) AS BIGINT) AS n_fetches, CAST(count(DISTINCT app_id) AS BIGINT) AS n_apps
+FROM ad_status GROUP BY status
+"""
+
+# Service totals per game for the 2018-07-01 cutoff.
+REVIEW_SNAPSHOT_2018_SQL = "WITH" + _q.SUMMARY_CTES + "SELECT * FROM snapshot_2018"
+
+# Fetches and games per cutoff date and status.
+SUMMARY_FETCH_STATUS_SQL = "WITH" + _q.SUMMARY_CTES + """
+SELECT cutoff_date, status, CAST(count(*) AS BIGINT) AS n_fetches, CAST(count(DISTINCT app_id) AS BIGINT) AS n_apps
+FROM rs_status GROUP BY cutoff_date, status
+"""
