@@ -23,8 +23,7 @@ def midnight_utc(date) -> Column:
 
 def date_to_epoch(date) -> Column:
     """Epoch seconds of 00:00:00 UTC of a date (or of a ``yyyy-MM-dd`` text)."""
-    c = _col(date)
-    return F.unix_date(F.coalesce(F.try_to_date(c.cast("string"), F.lit("yyyy-MM-dd")))).cast("long") * F.lit(86_400)
+    return F.unix_date(F.try_to_date(_col(date).cast("string"))).cast("long") * F.lit(86_400)
 
 
 def year_of(date) -> Column:

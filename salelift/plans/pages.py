@@ -57,3 +57,22 @@ def page_app_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member of each group of byte-identical pages, with its refetch URL."""
     return ops.duplicate_contents(read_table(spark, data_dir, "store_pages"))
+
+
+# Members of groups of byte-identical pages.
+DUPLICATE_PAGES_SQL = """
+WITH h AS (SELECT page_id, url, sha256(html) AS content_hash FROM store_pages),
+g AS (SELECT content_hash, CAST(count(*) AS BIGINT) AS group_size FROM h GROUP BY content_hash HAVING count(*) >= 2)
+SELECT h.page_id, h.content_hash, g.group_size, h.url AS refetch_url FROM h JOIN g USING (content_hash)
+"""
+
+# Detail pages whose URL id is a catalog game.
+PAGE_APP_IDS_SQL = """
+WITH d AS (
+  SELECT page_id,
+         CASE WHEN strpos(url, 'app/') > 0
+              THEN TRY_CAST(regexp_extract(substr(url, strpos(url, 'app/') + 4), '^([0-9]+)', 1) AS BIGINT) END AS app_id
+  FROM store_pages
+  WHERE regexp_matches(html, '(?is)<section\\b[^>]*\\bclass\\s*=\\s*["''][^"'']*\\bbreakdown\\b'))
+SELECT page_id, app_id FROM d WHERE app_id IN (SELECT id FROM store_catalog)
+"""

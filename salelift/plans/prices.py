@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from salelift.functions import date_to_epoch, url_for_id
 from salelift.operators import prices as ops
 from salelift.operators.profiling import change_log_rule_counts
+from salelift.plans import sql_fragments as _q
 from salelift.sources.tables import read_table
 from salelift.sources.writers import write_per_entity
 
@@ -106,3 +107,39 @@ SELECT app_id, CAST(sum(n) AS BIGINT) AS n_rows, CAST(count(date) AS BIGINT) AS
        CAST(sum(n_late) AS BIGINT) AS n_late
 FROM per_day GROUP BY app_id
 """
+
+# The first twenty changes of the game with the smallest id.
+GAME_TIMELINE_PREVIEW_SQL = "WITH" + _q.PRICE_CHANGE_CTES + """
+SELECT * FROM changes WHERE app_id = (SELECT min(app_id) FROM price_history) ORDER BY date LIMIT 20
+"""
+
+# One review-totals request per change.
+REVIEW_REQUEST_TABLE_SQL = "WITH" + _q.PRICE_CHANGE_CTES + """
+SELECT app_id, date, CAST(epoch(CAST(date AS TIMESTAMP)) AS BIGINT) AS end_date,
+       'https://store.example.com/appreviews/' || CAST(app_id AS VARCHAR) AS url,
+       MAP {'json': '1', 'num_per_page': '0', 'language': 'all', 'purchase_type': 'all',
+            'filter_offtopic_activity': '0', 'start_date': '1',
+            'end_date': CAST(CAST(epoch(CAST(date AS TIMESTAMP)) AS BIGINT) AS VARCHAR),
+            'date_range_type': 'include'} AS params
+FROM changes
+"""
+
+# Rows breaking each rule of the received change log.
+CHANGE_LOG_VIOLATIONS_SQL = """
+WITH c AS (
+  SELECT *, lag(total_reviews) OVER w AS prev_total, lag(price_change_to) OVER w AS prev_to
+  FROM price_changes WINDOW w AS (PARTITION BY app_id ORDER BY date)),
+n AS (
+  SELECT count(*) FILTER (WHERE price = 0) AS zero_old_price,
+         count(*) FILTER (WHERE owners IS NULL) AS missing_owners,
+         count(*) FILTER (WHERE owners <> floor(owners)) AS fractional_owners,
+         count(*) FILTER (WHERE total_reviews = 0) AS no_reviews,
+         count(*) FILTER (WHERE total_positive + total_negative <> total_reviews) AS totals_mismatch,
+         count(*) FILTER (WHERE total_reviews < prev_total) AS reviews_decrease,
+         count(*) FILTER (WHERE price <> prev_to) AS chain_break,
+         count(*) FILTER (WHERE price <> price_change_to
+                          AND round(100.0 * (price - price_change_to) / NULLIF(price, 0)) = 0) AS tiny_move
+  FROM c)
+SELECT rule, CAST(n AS BIGINT) AS n FROM n UNPIVOT (n FOR rule IN (zero_old_price, missing_owners, fractional_owners,
+  no_reviews, totals_mismatch, reviews_decrease, chain_break, tiny_move))
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from salelift.operators import payloads
 from salelift.operators import profiling as ops
 from salelift.operators import reconcile
+from salelift.plans import sql_fragments as _q
 from salelift.sources.schemas import TABLES
 from salelift.sources.tables import read_table
 
@@ -52,3 +53,53 @@ def reconcile_review_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games with daily prices but no reviews, and games with reviews but no daily prices."""
     return reconcile.reconcile_keys(reconcile.distinct_keys(read_table(spark, data_dir, "price_history"), "app_id"),
                                     reconcile.distinct_keys(read_table(spark, data_dir, "game_reviews"), "app_id"))
+
+
+def _shape_sql() -> str:
+    parts = [f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS n_rows, {len(TABLES[t].names)} AS n_columns "
+             f"FROM {t}" for t in INPUT_TABLES]
+    return "\nUNION ALL\n".join(parts)
+
+
+def _null_sql() -> str:
+    parts = []
+    for t in INPUT_TABLES:
+        cols = TABLES[t].names
+        for c in cols:
+            parts.append(f"SELECT '{t}' AS table_name, '{c}' AS \"column\", CAST(count(*) FILTER (WHERE \"{c}\" IS NULL) "
+                         f"AS BIGINT) AS n_null, CAST(count(*) AS BIGINT) AS n_rows FROM {t}")
+        any_null = " OR ".join(f'"{c}" IS NULL' for c in cols)
+        parts.append(f"SELECT '{t}', '*', CAST(count(*) FILTER (WHERE {any_null}) AS BIGINT), "
+                     f"CAST(count(*) AS BIGINT) FROM {t}")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Row and column counts of every input table.
+TABLE_SHAPES_SQL = _shape_sql()
+
+# Nulls per column and rows with any null, per input table.
+NULL_AUDIT_SQL = _null_sql()
+
+# Catalog games without a usable 2018 review summary.
+PENDING_REVIEW_FETCHES_SQL = "WITH" + _q.SUMMARY_CTES + """
+SELECT DISTINCT id AS app_id FROM store_catalog c
+WHERE id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM snapshot_2018 s WHERE s.app_id = c.id)
+"""
+
+# Catalog games with no app-detail fetch holding a body.
+PENDING_DETAIL_FETCHES_SQL = """
+SELECT DISTINCT id AS app_id FROM store_catalog c
+WHERE id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM app_details d WHERE d.app_id = c.id AND d.body IS NOT NULL)
+"""
+
+# Catalog ids minus price-history ids.
+MISSING_PRICE_HISTORIES_SQL = "SELECT id AS app_id FROM store_catalog EXCEPT SELECT app_id FROM price_history"
+
+# Ids present on exactly one side.
+RECONCILE_REVIEW_COVERAGE_SQL = """
+SELECT coalesce(s.app_id, o.app_id) AS app_id,
+       CASE WHEN o.app_id IS NULL THEN 'source_only' ELSE 'output_only' END AS side
+FROM (SELECT DISTINCT app_id FROM price_history WHERE app_id IS NOT NULL) s
+FULL OUTER JOIN (SELECT DISTINCT app_id FROM game_reviews WHERE app_id IS NOT NULL) o ON o.app_id = s.app_id
+WHERE s.app_id IS NULL OR o.app_id IS NULL
+"""
