@@ -60,7 +60,7 @@ def approx_reviewers_per_game(spark: SparkSession, data_dir: str, rsd: float = 0
         F.approx_count_distinct("author_id", rsd).alias("approx"))
     small = est.filter(F.col("approx") < exact_below).select("app_id")
     exact = (reviews.join(small, "app_id", "left_semi")
-             .groupBy("app_id", "author_id").agg()
+             .select("app_id", "author_id").distinct()
              .groupBy("app_id").agg(F.count("author_id").cast("bigint").alias("exact")))
     return (est.join(exact, "app_id", "left")
             .select("app_id", "n_rows", F.coalesce("exact", "approx").cast("bigint").alias("approx_reviewers")))
