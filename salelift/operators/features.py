@@ -72,9 +72,9 @@ def dense_row_id(df: DataFrame, key: str = "app_id", order: str = "index", name:
     return (df.join(offsets, key).withColumn(name, (F.col("_off") + pos).cast("bigint")).drop("_off"))
 
 
-def sales_table(episodes: DataFrame) -> DataFrame:
+def sales_table(episodes: DataFrame, with_uid: bool = True) -> DataFrame:
     """Real sales (discount > 0) with start-of-sale features and effects, numbered per game
-    and across the table (``uid``), before any tag join."""
+    and (``with_uid``) across the table, before any tag join."""
     sales = episodes.filter(F.col("discount") > 0)
     index = F.row_number().over(Window.partitionBy("app_id").orderBy("date"))
     eff_min, eff_plus = sale_effects("total_increase_rate", "total_normal_rate")
@@ -88,14 +88,27 @@ def sales_table(episodes: DataFrame) -> DataFrame:
         F.col("total_increase_rate").alias("sale_increase_rate"),
         F.col("total_normal_rate").alias("normal_increase_rate"),
         eff_min.alias("effect_min"), eff_plus.alias("effect_plus"))
+    if not with_uid:
+        return feats
     return dense_row_id(feats).select(*FEATURE_BASE)
 
 
+def tagged_games(tags: DataFrame) -> DataFrame:
+    """Games having at least one genre and one category (the others drop out of the analysis)."""
+    return tags.filter((F.size("genres") > 0) & (F.size("categories") > 0))
+
+
+def sale_rows(episodes: DataFrame, tags: DataFrame) -> DataFrame:
+    """The rows of the analysis table without uid and tag columns: what the grouped effect
+    reports need, without the vocabulary pass or the table-wide numbering."""
+    return sales_table(episodes, with_uid=False).join(tagged_games(tags).select("app_id"), "app_id", "left_semi")
+
+
 def sale_features(episodes: DataFrame, tags: DataFrame) -> DataFrame:
     """The analysis table: sales of games having both genres and categories, with one
     0/1 column per genre and category occurring among those games."""
     sales = sales_table(episodes)
-    tagged = tags.filter((F.size("genres") > 0) & (F.size("categories") > 0))
+    tagged = tagged_games(tags)
     present = tagged.join(sales.select("app_id").distinct(), "app_id", "left_semi")
     indicators = multi_hot(present)
     return sales.join(indicators, "app_id").select(*FEATURE_BASE, *[c for c in indicators.columns if c != "app_id"])

@@ -26,44 +26,49 @@ def write_sale_features(spark: SparkSession, data_dir: str, out_dir: str) -> Non
     write_parquet(sale_features(spark, data_dir), out_dir)
 
 
+def sale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analysis rows (features and effects) without the tag columns, for grouped reports."""
+    return ops.sale_rows(sale_episodes(spark, data_dir), game_tags(spark, data_dir))
+
+
 def effect_by_historical_low(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean review rates and effects of record-low sales against other sales."""
-    return ops.effect_means(sale_features(spark, data_dir), "historical_low")
+    return ops.effect_means(sale_rows(spark, data_dir), "historical_low")
 
 
 def effect_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean review rates and effects per year in which the sale began."""
-    return ops.effect_means(sale_features(spark, data_dir), "year")
+    return ops.effect_means(sale_rows(spark, data_dir), "year")
 
 
 def effect_by_review_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean review rates and effects per review score at the start of the sale."""
-    return ops.effect_means(sale_features(spark, data_dir), "review_score")
+    return ops.effect_means(sale_rows(spark, data_dir), "review_score")
 
 
 def effect_by_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean review rates and effects per ten-dollar band of the sale price."""
-    return ops.effect_means(sale_features(spark, data_dir), "sale_price_scale")
+    return ops.effect_means(sale_rows(spark, data_dir), "sale_price_scale")
 
 
 def effect_by_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean review rates and effects per whole-percent discount."""
-    return ops.effect_means(sale_features(spark, data_dir), "discount")
+    return ops.effect_means(sale_rows(spark, data_dir), "discount")
 
 
 def effect_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean effects per genre id and record-low flag."""
-    return ops.effect_by_genre(sale_features(spark, data_dir), game_tags(spark, data_dir))
+    return ops.effect_by_genre(sale_rows(spark, data_dir), game_tags(spark, data_dir))
 
 
 def popularity_by_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean reviews-at-sale-start per ten-dollar band of the sale price."""
-    return ops.popularity_by_band(sale_features(spark, data_dir))
+    return ops.popularity_by_band(sale_rows(spark, data_dir))
 
 
 def train_test_assignment(spark: SparkSession, data_dir: str, seed: int = 1339, fraction: float = 0.7) -> DataFrame:
     """Every sale-feature row assigned to training or test by a hash of its key."""
-    return ops.with_split(sale_features(spark, data_dir), seed, fraction).select("app_id", "index", "is_train")
+    return ops.with_split(sale_rows(spark, data_dir), seed, fraction).select("app_id", "index", "is_train")
 
 
 def scaled_sale_features(spark: SparkSession, data_dir: str) -> DataFrame:
