@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from salelift.functions import hash_bucket_pct
 from salelift.operators import cohorts as ops
+from salelift.operators.frames import top_per_group
 from salelift.operators import models
 from salelift.operators import payloads
 from salelift.operators.players import clean_player_counts
@@ -96,9 +97,8 @@ def top_player_predictions(spark: SparkSession, data_dir: str, k: int = 20) -> D
     only its top rows per cohort before the shuffle.
     """
     scored = _linear_scored(split_cohort_table(spark, data_dir))
-    w = Window.partitionBy("cohort").orderBy(F.col("players").desc(), F.col("app_id").asc(),
-                                             F.col("total_reviews").asc())
-    ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    ranked = top_per_group(scored, "cohort",
+                           [F.col("players").desc(), F.col("app_id").asc(), F.col("total_reviews").asc()], k)
     return ranked.select("cohort", F.col("rank").cast("int").alias("rank"), "app_id", "total_reviews", "players",
                          "prediction")
 
