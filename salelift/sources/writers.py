@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F, types as T
 
 
+#: CSV options for every export: a header, RFC 4180 quote escaping, and white space
+#: kept as it is (Spark's writer trims it by default).
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def _csv_ready(df: DataFrame) -> DataFrame:
     """CSV cannot hold arrays or maps: arrays become comma-joined text, maps JSON text."""
     cols = []
@@ -20,8 +25,7 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write CSV part files with a header row; quotes and escapes follow RFC 4180."""
-    (_csv_ready(df).write.mode(mode)
-     .option("header", True).option("escape", '"').csv(path))
+    (_csv_ready(df).write.mode(mode).options(**CSV_OPTIONS).csv(path))
 
 
 def write_single_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -39,7 +43,7 @@ def write_per_entity(df: DataFrame, path: str, key: str = "app_id", fmt: str = "
     out = _csv_ready(df) if fmt == "csv" else df
     writer = out.repartition(key).sortWithinPartitions(key).write.mode(mode).partitionBy(key)
     if fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     else:
         writer.format(fmt).save(path)
 

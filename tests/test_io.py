@@ -51,3 +51,10 @@ def test_keyed_json_files_become_rows(spark, scratch):
     schema = T.StructType([T.StructField("total_reviews", T.LongType())])
     got = {tuple(r) for r in files.scan_keyed_json(spark, f"{scratch}/a.json", schema).collect()}
     assert got == {(10, 5), (20, 7)}
+
+
+def test_csv_keeps_surrounding_white_space(spark, scratch):
+    df = spark.createDataFrame([(" padded title ™ ",)], "title string")
+    writers.write_csv(df, f"{scratch}/ws")
+    back = files.scan_csv(spark, f"{scratch}/ws", T.StructType.fromDDL("title string"))
+    assert back.first().title == " padded title ™ "
