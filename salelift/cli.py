@@ -57,6 +57,7 @@ JOBS = {
     "scaled_sale_features": features.scaled_sale_features,
     "sale_effect_linear_model": effect_models.sale_effect_linear_model,
     "sale_effect_forest_model": effect_models.sale_effect_forest_model,
+    "sale_effect_coefficients": effect_models.sale_effect_coefficients,
     "player_cohort_table": players.player_cohort_table,
     "games_per_release_year": players.games_per_release_year,
     "cohort_profile": players.cohort_profile,
@@ -80,6 +81,7 @@ JOBS = {
     "pending_detail_fetches": profiling.pending_detail_fetches,
     "missing_price_histories": profiling.missing_price_histories,
     "reconcile_review_coverage": profiling.reconcile_review_coverage,
+    "review_requests_2018": profiling.review_requests_2018,
     "review_current_state": streams.review_current_state,
     "price_history_merge": streams.price_history_merge,
     "price_change_stream": streams.price_change_stream,

@@ -96,3 +96,15 @@ def write_sale_effect_forest_models(spark: SparkSession, data_dir: str, out_dir:
     """Keep the fitted forests as MLlib pipeline models under ``out_dir/<label>``."""
     for label, model in fit_forest_effects(_split(spark, data_dir)).items():
         model.write().overwrite().save(f"{out_dir}/{label}")
+
+
+def sale_effect_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights of the least-squares sale-effect models: one row per label and feature (on the
+    scaled features), plus one '(intercept)' row per label."""
+    fits = fit_linear_effects(_split(spark, data_dir))["fits"]
+    rows = []
+    for label, fit in fits.items():
+        weights = fit["weights"] or [None] * len(fit["features"])
+        rows += [(label, f, None if w is None else float(w)) for f, w in zip(fit["features"], weights)]
+        rows.append((label, "(intercept)", fit["intercept"]))
+    return spark.createDataFrame(rows, "label string, feature string, weight double")

@@ -103,3 +103,33 @@ FROM (SELECT DISTINCT app_id FROM price_history WHERE app_id IS NOT NULL) s
 FULL OUTER JOIN (SELECT DISTINCT app_id FROM game_reviews WHERE app_id IS NOT NULL) o ON o.app_id = s.app_id
 WHERE s.app_id IS NULL OR o.app_id IS NULL
 """
+
+
+def review_requests_2018(spark: SparkSession, data_dir: str,
+                         template: str = "https://store.example.com/appreviews/{app_id}") -> DataFrame:
+    """Request rows for the 2018-07-01 review-summary fetch of every catalog game still pending,
+    so a stopped fetch resumes with exactly the missing games."""
+    from salelift.functions import url_for_id
+
+    pending = pending_review_fetches(spark, data_dir)
+    cutoff = F.lit("2018-07-01").cast("date")
+    end = F.unix_date(cutoff).cast("long") * F.lit(86_400)
+    params = F.create_map(
+        F.lit("json"), F.lit("1"), F.lit("num_per_page"), F.lit("0"), F.lit("language"), F.lit("all"),
+        F.lit("purchase_type"), F.lit("all"), F.lit("filter_offtopic_activity"), F.lit("0"),
+        F.lit("start_date"), F.lit("1"), F.lit("end_date"), end.cast("string"),
+        F.lit("date_range_type"), F.lit("include"))
+    return pending.select("app_id", cutoff.alias("cutoff_date"), end.alias("end_date"),
+                          url_for_id(template, "app_id").alias("url"), params.alias("params"))
+
+
+# Requests for the games still lacking a usable 2018 summary.
+REVIEW_REQUESTS_2018_SQL = "WITH" + _q.SUMMARY_CTES + """
+SELECT DISTINCT id AS app_id, DATE '2018-07-01' AS cutoff_date, CAST(1530403200 AS BIGINT) AS end_date,
+       'https://store.example.com/appreviews/' || CAST(id AS VARCHAR) AS url,
+       MAP {'json': '1', 'num_per_page': '0', 'language': 'all', 'purchase_type': 'all',
+            'filter_offtopic_activity': '0', 'start_date': '1', 'end_date': '1530403200',
+            'date_range_type': 'include'} AS params
+FROM store_catalog c
+WHERE id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM snapshot_2018 s WHERE s.app_id = c.id)
+"""

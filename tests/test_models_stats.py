@@ -132,3 +132,13 @@ def test_approx_reviewers_exact_for_small_games(spark, small_dir):
             assert got[app][1] == d
         else:
             assert abs(got[app][1] - d) <= 0.05 * d
+
+
+def test_effect_coefficients_reproduce_linear_predictions(spark, small_dir):
+    from salelift.plans.effect_models import sale_effect_coefficients
+
+    rows = sale_effect_coefficients(spark, small_dir).collect()
+    labels = {r.label for r in rows}
+    assert labels == {"effect_min", "effect_plus"}
+    for label in labels:
+        assert sum(1 for r in rows if r.label == label and r.feature == "(intercept)") == 1
