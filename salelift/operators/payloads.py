@@ -1,9 +1,10 @@
 """Raw service payloads: app details (tags, release dates) and review summaries.
 
-Bodies are parsed once with ``from_json`` against declared schemas; validity is tested
-separately with ``json_object_keys`` (null for malformed or non-object JSON), so a
-field of an unexpected type never hides a valid document.  Per-game choices use
-``max_by``/``min_by`` aggregates, which combine map-side.
+Bodies are parsed once with ``from_json`` against declared schemas; a document that is
+not a JSON object of the expected shape parses to null and counts as failed.  Stored
+copies of one fetch are not removed up front (that would shuffle every body): per-game
+choices use ``max_by``/``min_by`` aggregates, which combine map-side and are unaffected
+by copies, and counts of fetches count distinct fetch ids.
 """
 
 from __future__ import annotations
@@ -16,20 +17,20 @@ STATUS_ORDER = ["retry", "failed", "incomplete", "unreleased", "accepted"]
 
 
 def parse_app_details(details: DataFrame) -> DataFrame:
-    """One row per distinct fetch with its parsed entry and a ``status``.
+    """One row per stored fetch with its parsed entry and a ``status``.
 
     Status (first match): retry (null body), failed (not valid JSON or success not
     true), incomplete (no genres list), unreleased (coming soon), accepted.  ``keyed``
     tells whether the document's single top-level key is the game's id.
     """
-    fetches = details.dropDuplicates(["fetch_id"])
-    keys = F.json_object_keys("body")
     doc = F.from_json("body", APP_DETAIL_PAYLOAD)
-    parsed = fetches.select(
-        "fetch_id", "app_id", "fetched_at", F.col("body").isNull().alias("_null"),
-        keys.isNotNull().alias("valid"),
-        ((F.size(keys) == 1) & (keys[0] == F.col("app_id").cast("string"))).alias("keyed"),
-        F.try_element_at(doc, F.col("app_id").cast("string")).alias("entry"))
+    parsed = (details.select("fetch_id", "app_id", "fetched_at", F.col("body").isNull().alias("_null"),
+                             doc.alias("_doc"))
+              .select("fetch_id", "app_id", "fetched_at", "_null",
+                      F.col("_doc").isNotNull().alias("valid"),
+                      ((F.size(F.map_keys("_doc")) == 1)
+                       & (F.map_keys("_doc")[0] == F.col("app_id").cast("string"))).alias("keyed"),
+                      F.try_element_at("_doc", F.col("app_id").cast("string")).alias("entry")))
     success = F.coalesce(F.col("entry.success"), F.lit(False))
     has_genres = F.col("entry.data.genres").isNotNull()
     status = (F.when(F.col("_null"), "retry")
@@ -47,9 +48,9 @@ def tag_accepted(parsed: DataFrame):
 
 
 def status_counts(parsed: DataFrame) -> DataFrame:
-    """Fetches and distinct games per status."""
+    """Distinct fetches and distinct games per status."""
     return (parsed.groupBy("status")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("n_fetches"),
+            .agg(F.countDistinct("fetch_id").cast("bigint").alias("n_fetches"),
                  F.countDistinct("app_id").cast("bigint").alias("n_apps")))
 
 
@@ -96,16 +97,15 @@ def release_years(parsed: DataFrame) -> DataFrame:
 
 
 def parse_review_summaries(summaries: DataFrame) -> DataFrame:
-    """One row per distinct fetch with its parsed response and a ``status``.
+    """One row per stored fetch with its parsed response and a ``status``.
 
     Status (first match): retry (HTTP 429 or null body), failed (other HTTP status,
     invalid JSON, success not 1, or no query_summary object), accepted.
     """
-    fetches = summaries.dropDuplicates(["fetch_id"])
-    valid = F.json_object_keys("body").isNotNull()
     doc = F.from_json("body", REVIEW_SUMMARY_PAYLOAD)
-    parsed = fetches.select("fetch_id", "app_id", "cutoff_date", "fetched_at", "http_status",
-                            F.col("body").isNull().alias("_null"), valid.alias("valid"), doc.alias("doc"))
+    parsed = summaries.select("fetch_id", "app_id", "cutoff_date", "fetched_at", "http_status",
+                              F.col("body").isNull().alias("_null"), doc.alias("doc"))
+    parsed = parsed.withColumn("valid", F.col("doc").isNotNull())
     ok = (F.col("valid") & (F.coalesce(F.col("doc.success"), F.lit(0)) == 1)
           & F.col("doc.query_summary").isNotNull())
     status = (F.when((F.col("http_status") == 429) | F.col("_null"), "retry")

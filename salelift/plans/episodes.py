@@ -17,7 +17,7 @@ def change_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_change_timeline(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Drop incomplete rows, build the timeline and write it (Parquet, per game folder)."""
+    """Drop incomplete rows, build the step-0 timeline and write it as Parquet."""
     write_parquet(change_timeline(spark, data_dir), out_dir)
 
 

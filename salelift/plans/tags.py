@@ -76,9 +76,9 @@ def write_review_snapshot(spark: SparkSession, data_dir: str, out_dir: str) -> N
 
 
 def summary_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetches and games per (cutoff date, status) of the review-summary service."""
+    """Distinct fetches and games per (cutoff date, status) of the review-summary service."""
     return (summaries(spark, data_dir).groupBy("cutoff_date", "status")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("n_fetches"),
+            .agg(F.countDistinct("fetch_id").cast("bigint").alias("n_fetches"),
                  F.countDistinct("app_id").cast("bigint").alias("n_apps")))
 
 
