@@ -38,6 +38,22 @@ def id_after_app(url) -> Column:
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
+def id_from_url(url, last_segment: bool = False) -> Column:
+    """A game id from a URL: the digits after the first 'app/'; with ``last_segment``, URLs
+    without 'app/' fall back to their last non-empty path segment (e.g. '.../games/730')."""
+    by_app = id_after_app(url)
+    if not last_segment:
+        return by_app
+    tail = F.regexp_extract(_col(url), r"/(\d+)/?$", 1)
+    return F.coalesce(by_app, F.when(tail != "", tail.try_cast("bigint")))
+
+
+def json_field(body, path: str) -> Column:
+    """The text at a JSON path such as '$.query_summary.total_reviews'; null when absent
+    or when the body is not valid JSON."""
+    return F.get_json_object(_col(body), path)
+
+
 def id_from_filename(name) -> Column:
     """The text of a file name up to its first dot, e.g. '107800.csv' -> '107800'."""
     return F.substring_index(_col(name), ".", 1)

@@ -132,6 +132,35 @@ def regression_metrics(pred: DataFrame, label: str, prediction: str, n_features:
                       r2.alias("r2"), adj.alias("adjusted_r2"))
 
 
+def run_concurrently(fn, items: list, max_workers: int = 8) -> list:
+    """Apply ``fn`` to each item from driver threads, so independent Spark jobs (one model
+    fit per group) run side by side; results keep the order of ``items``."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
+def assemble_features(df: DataFrame, cols: list[str] | None = None, exclude: tuple[str, ...] = (),
+                      output: str = "features") -> DataFrame:
+    """Pack named numeric columns (or all but ``exclude``) into one vector column; rows with
+    a null feature are skipped."""
+    from pyspark.ml.feature import VectorAssembler
+
+    use = cols if cols is not None else [c for c in df.columns if c not in exclude]
+    return VectorAssembler(inputCols=use, outputCol=output, handleInvalid="skip").transform(df)
+
+
+def fit_simple_linear(df: DataFrame, x: str, y: str, group: str | None = None) -> DataFrame:
+    """Least-squares line of ``y`` on ``x`` (slope, intercept) per group in one aggregate;
+    null when fewer than two rows or ``x`` is constant."""
+    keys = [group] if group else []
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("n"),
+                                 F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept"))
+
+
 def fit_tree_model(train: DataFrame, features: list[str], label: str, kind: str = "tree", seed: int = 964):
     """Fit an MLlib regression tree (depth 5, 32 bins) or forest (20 trees, depth 5), seeded."""
     from pyspark.ml import Pipeline

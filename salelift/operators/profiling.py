@@ -60,8 +60,7 @@ def change_log_rule_counts(changes: DataFrame) -> DataFrame:
         & (discount_pct("price", "price_change_to") == 0),
     }
     flagged = changes.select("*", prev_total.alias("_prev_total"), prev_to.alias("_prev_to"))
-    counts = flagged.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules.items()])
-    return _unpivot_counts(counts, list(rules), "rule", "n")
+    return count_violations(flagged, rules)
 
 
 def long_values(df: DataFrame, group: str, cols: list[str]) -> DataFrame:
@@ -117,3 +116,10 @@ def approx_quartiles(df: DataFrame, group: str, cols: list[str], accuracy: int =
                 F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("q")))
     return agg.select(group, "column", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                       F.col("q")[2].alias("q3"))
+
+
+def count_violations(df: DataFrame, rules: dict) -> DataFrame:
+    """Rows breaking each named rule (a boolean Column; null counts as not broken), one
+    row per rule in the given order, all rules listed even at 0; one pass."""
+    counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules.items()])
+    return _unpivot_counts(counts, list(rules), "rule", "n")

@@ -30,3 +30,21 @@ def reconcile_keys(source: DataFrame, output: DataFrame, key: str = "app_id") ->
     both = s.join(o, key, "full_outer")
     side = F.when(F.col("_o").isNull(), "source_only").when(F.col("_s").isNull(), "output_only")
     return both.select(key, side.alias("side")).filter(F.col("side").isNotNull())
+
+
+def duplicate_files(spark, directory: str, url_template: str = "{name}") -> DataFrame:
+    """Every member of each group of byte-identical files in a folder, with a refetch URL.
+
+    Files are read as binary; only SHA-256 digests are shuffled and counted, then joined
+    back to the file list.  ``url_template`` may use ``{name}`` (the file name) or
+    ``{app_id}`` (the name up to its first dot).
+    """
+    files = (spark.read.format("binaryFile").load(directory)
+             .select("path", F.element_at(F.split("path", "/"), -1).alias("name"),
+                     F.sha2("content", 256).alias("content_hash")))
+    groups = (files.groupBy("content_hash").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
+              .filter(F.col("group_size") >= 2))
+    name_id = F.substring_index("name", ".", 1)
+    url = F.regexp_replace(F.regexp_replace(F.lit(url_template), r"\{app_id\}", name_id), r"\{name\}", F.col("name"))
+    return files.join(groups, "content_hash").select("path", "name", "content_hash", "group_size",
+                                                     url.alias("refetch_url"))

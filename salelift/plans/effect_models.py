@@ -75,7 +75,8 @@ def fit_forest_effects(split: DataFrame, seed: int = 1339) -> dict:
     """Regression forests (20 trees, depth 5) for both effects on unscaled training features."""
     feats = fops.model_feature_columns(split)
     train = split.filter("is_train")
-    return {label: models.fit_tree_model(train, feats, label, "forest", seed) for label in LABELS}
+    fitted = models.run_concurrently(lambda label: models.fit_tree_model(train, feats, label, "forest", seed), LABELS)
+    return dict(zip(LABELS, fitted))
 
 
 def sale_effect_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:

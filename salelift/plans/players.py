@@ -68,9 +68,7 @@ def _split_counts(split: DataFrame) -> DataFrame:
 
 
 def _simple_lines(split: DataFrame) -> DataFrame:
-    train = split.filter("is_train")
-    return train.groupBy("cohort").agg(F.regr_slope("players", "total_reviews").alias("slope"),
-                                       F.regr_intercept("players", "total_reviews").alias("intercept"))
+    return models.fit_simple_linear(split.filter("is_train"), "total_reviews", "players", "cohort").drop("n")
 
 
 def _linear_scored(split: DataFrame) -> DataFrame:
@@ -124,19 +122,24 @@ def player_multi_linear_by_cohort(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _tree_metrics(split: DataFrame, kind: str) -> DataFrame:
-    """Fit one MLlib model per cohort on its training rows and score its test rows."""
+    """Fit one MLlib model per cohort on its training rows and score its test rows.
+
+    The cohorts' fits are independent Spark jobs, submitted concurrently so the cluster
+    works on all of them at once instead of one after another.
+    """
     spark = split.sparkSession
     counts = _split_counts(split)
-    parts = []
-    for row in counts.collect():  # one row per cohort: at most seven
+    cohorts = [r for r in counts.collect() if r["n_train"] > 0 and r["n_test"] > 0]  # at most seven
+
+    def fit_and_score(row):
         cohort = row["cohort"]
         train = split.filter((F.col("cohort") == cohort) & F.col("is_train"))
         test = split.filter((F.col("cohort") == cohort) & ~F.col("is_train"))
-        if row["n_train"] == 0 or row["n_test"] == 0:
-            continue
         model = models.fit_tree_model(train, MULTI_FEATURES, "players", kind)
         pred = model.transform(test).withColumn("cohort", F.lit(cohort))
-        parts.append(models.regression_metrics(pred, "players", "prediction", len(MULTI_FEATURES), "cohort"))
+        return models.regression_metrics(pred, "players", "prediction", len(MULTI_FEATURES), "cohort")
+
+    parts = models.run_concurrently(fit_and_score, cohorts)
     if parts:
         metrics = reduce(DataFrame.unionByName, parts)
     else:

@@ -58,3 +58,27 @@ def test_csv_keeps_surrounding_white_space(spark, scratch):
     writers.write_csv(df, f"{scratch}/ws")
     back = files.scan_csv(spark, f"{scratch}/ws", T.StructType.fromDDL("title string"))
     assert back.first().title == " padded title ™ "
+
+
+def test_duplicate_files_lists_every_member(spark, scratch):
+    from salelift.operators.reconcile import duplicate_files
+
+    os.makedirs(f"{scratch}/files")
+    for name, body in (("1.csv", "a,b\n1,2\n"), ("2.csv", "a,b\n1,2\n"), ("3.csv", "a,b\n1,2\n"), ("4.csv", "x\n")):
+        with open(f"{scratch}/files/{name}", "w") as fh:
+            fh.write(body)
+    got = {(r.name, r.group_size, r.refetch_url) for r in
+           duplicate_files(spark, f"{scratch}/files", "https://tracker.example.net/app/{app_id}").collect()}
+    assert got == {(f"{i}.csv", 3, f"https://tracker.example.net/app/{i}") for i in (1, 2, 3)}
+
+
+def test_ids_from_urls_and_json_fields(spark):
+    from pyspark.sql import functions as F
+    from salelift.functions import id_from_url, json_field
+
+    df = spark.createDataFrame([("https://s.example.com/app/730/x/", '{"a": {"b": 3}}'),
+                                ("https://s.example.com/games/440", "not json"),
+                                ("https://s.example.com/app/x/", None)], "url string, body string")
+    got = df.select(id_from_url("url").alias("a"), id_from_url("url", True).alias("b"),
+                    json_field("body", "$.a.b").alias("c")).collect()
+    assert [tuple(r) for r in got] == [(730, 730, "3"), (None, 440, None), (None, None, None)]
