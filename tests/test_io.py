@@ -73,7 +73,6 @@ def test_duplicate_files_lists_every_member(spark, scratch):
 
 
 def test_ids_from_urls_and_json_fields(spark):
-    from pyspark.sql import functions as F
     from salelift.functions import id_from_url, json_field
 
     df = spark.createDataFrame([("https://s.example.com/app/730/x/", '{"a": {"b": 3}}'),

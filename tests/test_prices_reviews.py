@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from salelift.operators import prices, reviews
 from salelift.sources.schemas import GAME_REVIEWS, PRICE_HISTORY
