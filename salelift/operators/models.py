@@ -4,8 +4,9 @@ statistics, MLlib trees and forests, and test-split metrics.
 Least squares never collects rows.  Each partition reduces its rows to (n, mean, centred
 cross-product matrix) per group with NumPy; partitions' summaries merge exactly (Chan's
 parallel update) inside one small task per group, which then solves the normal
-equations with a pseudo-inverse, i.e. the minimum-norm solution when features are
-collinear.  A group's summary is (p+1)^2 numbers per partition, independent of rows.
+equations, taking the minimum-norm solution when features are collinear (rank is
+judged on the correlation matrix, so units do not matter).  A group's summary is
+(p+1)^2 numbers per partition, independent of the number of rows.
 """
 
 from __future__ import annotations
@@ -32,6 +33,34 @@ def _merge(n_a, mean_a, m2_a, n_b, mean_b, m2_b):
     return n, mean, m2
 
 
+def min_norm_solve(cxx: np.ndarray, cxy: np.ndarray, tol: float = 1e-10) -> np.ndarray:
+    """Minimum-norm ``w`` with ``cxx @ w = cxy`` for a centred cross-product matrix.
+
+    Rank is decided on the unit-free correlation matrix (so features measured in very
+    different units are not mistaken for collinear ones); the solution is then the
+    minimum-norm one in the caller's units.  Constant features get weight 0.
+    """
+    p = cxx.shape[0]
+    d = np.sqrt(np.clip(np.diag(cxx), 0.0, None))
+    active = d > 0
+    w = np.zeros(p)
+    if not active.any():
+        return w
+    da = d[active]
+    corr = cxx[np.ix_(active, active)] / np.outer(da, da)
+    vals, vecs = np.linalg.eigh(corr)
+    keep = vals > tol * max(vals.max(), 0.0)
+    rhs = cxy[active] / da
+    scaled = vecs[:, keep] @ ((vecs[:, keep].T @ rhs) / vals[keep])
+    particular = scaled / da
+    null = vecs[:, ~keep] / da[:, None]
+    if null.shape[1]:
+        q, _ = np.linalg.qr(null)
+        particular = particular - q @ (q.T @ particular)
+    w[active] = particular
+    return w
+
+
 def moment_summaries(df: DataFrame, cols: list[str], group: str | None = None) -> DataFrame:
     """Per partition and group: n, the mean of ``cols`` and their centred cross-product matrix.
 
@@ -69,12 +98,12 @@ def moment_summaries(df: DataFrame, cols: list[str], group: str | None = None) -
 
 
 def least_squares(df: DataFrame, features: list[str], label: str, group: str | None = None,
-                  min_rows: int | None = None, rcond: float = 1e-10) -> DataFrame:
+                  min_rows: int | None = None, tol: float = 1e-10) -> DataFrame:
     """Ordinary least squares with an intercept and no penalty, per group.
 
     Returns one row per group: ``n`` (rows used), ``weights`` (array, feature order) and
     ``intercept``; both null when ``n < min_rows`` (default p + 2).  Collinear features
-    get the minimum-norm weights (pseudo-inverse of the centred normal equations).
+    get the minimum-norm weights (see :func:`min_norm_solve`).
     """
     p = len(features)
     need = p + 2 if min_rows is None else min_rows
@@ -89,8 +118,7 @@ def least_squares(df: DataFrame, features: list[str], label: str, group: str | N
         g = pdf[_GROUP].iloc[0]
         if n < need:
             return pd.DataFrame({_GROUP: [g], "n": [n], "weights": [None], "intercept": [None]})
-        cxx, cxy = m2[:p, :p], m2[:p, p]
-        w = np.linalg.pinv(cxx, rcond=rcond) @ cxy
+        w = min_norm_solve(m2[:p, :p], m2[:p, p], tol)
         b = float(mean[p] - mean[:p] @ w)
         return pd.DataFrame({_GROUP: [g], "n": [n], "weights": [w.tolist()], "intercept": [b]})
 

@@ -142,3 +142,23 @@ def test_effect_coefficients_reproduce_linear_predictions(spark, small_dir):
     assert labels == {"effect_min", "effect_plus"}
     for label in labels:
         assert sum(1 for r in rows if r.label == label and r.feature == "(intercept)") == 1
+
+
+def test_cohort_multi_linear_matches_numpy_on_the_tables(spark, data_root):
+    import os
+    from salelift.plans import players
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    got = {r.cohort: r for r in players.player_multi_linear_by_cohort(spark, data_dir).collect()}
+    rows = players.split_cohort_table(spark, data_dir).filter("is_train").collect()
+    for cohort, r in got.items():
+        train = [x for x in rows if x.cohort == cohort]
+        if len(train) <= 3:
+            assert r.w_review_score is None
+            continue
+        x = np.array([[t.review_score, t.total_positive, t.total_negative] for t in train], dtype=float)
+        y = np.array([t.players for t in train], dtype=float)
+        xc = x - x.mean(axis=0)
+        w = np.linalg.pinv(xc, rcond=1e-10) @ (y - y.mean())
+        assert [r.w_review_score, r.w_total_positive, r.w_total_negative] == pytest.approx(list(w), rel=1e-6, abs=1e-6)
+        assert r.intercept == pytest.approx(y.mean() - x.mean(axis=0) @ w, rel=1e-6, abs=1e-3)
