@@ -34,7 +34,8 @@ def fit_linear_effects(split: DataFrame) -> dict[str, dict]:
     names = [f"{f}_scaled" if f in ("app_id", "index", "is_train") else f for f in feats]
     fitted = {}
     for label in LABELS:
-        row = models.least_squares(scaled.filter("is_train"), names, label).first()
+        # Minimum-norm least squares is defined for any number of training rows.
+        row = models.least_squares(scaled.filter("is_train"), names, label, min_rows=1).first()
         fitted[label] = {"features": names, "weights": None if row is None else row["weights"],
                          "intercept": None if row is None else row["intercept"]}
     return {"scaled": scaled, "fits": fitted}

@@ -162,3 +162,37 @@ def test_cohort_multi_linear_matches_numpy_on_the_tables(spark, data_root):
         w = np.linalg.pinv(xc, rcond=1e-10) @ (y - y.mean())
         assert [r.w_review_score, r.w_total_positive, r.w_total_negative] == pytest.approx(list(w), rel=1e-6, abs=1e-6)
         assert r.intercept == pytest.approx(y.mean() - x.mean(axis=0) @ w, rel=1e-6, abs=1e-3)
+
+
+def test_sale_effect_linear_model_matches_numpy(spark, data_root):
+    import os
+    from salelift.operators import features as fops
+    from salelift.plans import effect_models
+    from salelift.plans.features import sale_features
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    got = {r.label: r for r in effect_models.sale_effect_linear_model(spark, data_dir).collect()}
+    split = fops.with_split(sale_features(spark, data_dir))
+    feats = fops.model_feature_columns(split)
+    rows = split.collect()
+    x = np.array([[float(r[f]) for f in feats] for r in rows])
+    train = np.array([r.is_train for r in rows])
+    s = x[train].std(axis=0, ddof=1)
+    xs = np.where(s > 0, x / np.where(s > 0, s, 1), 0.0)
+    for label in ("effect_min", "effect_plus"):
+        y = np.array([r[label] for r in rows], dtype=float)
+        xt, yt = xs[train], y[train]
+        w = np.linalg.lstsq(xt - xt.mean(axis=0), yt - yt.mean(), rcond=1e-10)[0]
+        b = yt.mean() - xt.mean(axis=0) @ w
+        pred, actual = xs[~train] @ w + b, y[~train]
+        sse, sst = ((actual - pred) ** 2).sum(), ((actual - actual.mean()) ** 2).sum()
+        n, p = len(actual), len(feats)
+        r = got[label]
+        assert (r.n_train, r.n_test) == (int(train.sum()), n)
+        assert r.rmse == pytest.approx(np.sqrt(sse / n), rel=1e-6)
+        assert r.mae == pytest.approx(np.abs(actual - pred).mean(), rel=1e-6)
+        assert r.r2 == pytest.approx(1 - sse / sst, rel=1e-6, abs=1e-9)
+        if n > p + 1:
+            assert r.adjusted_r2 == pytest.approx(1 - (sse / sst) * (n - 1) / (n - p - 1), rel=1e-6)
+        else:
+            assert r.adjusted_r2 is None
