@@ -44,9 +44,10 @@ def _score(pos, total):
     return F.when(total > 0, F.floor(F.lit(9) * pos / total).cast("int")).otherwise(F.lit(0))
 
 
-def _cumulate(counts: DataFrame, day: str) -> DataFrame:
+def _cumulate(counts: DataFrame, day: str, keys: list[str] | None = None) -> DataFrame:
     """Running totals per game over per-day counts ``n`` and ``n_pos``."""
-    w = Window.partitionBy("app_id").orderBy(day).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = (Window.partitionBy(*(keys or ["app_id"])).orderBy(day)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     total = F.sum("n").over(w)
     pos = F.sum("n_pos").over(w)
     return counts.select(
