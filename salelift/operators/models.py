@@ -97,34 +97,43 @@ def moment_summaries(df: DataFrame, cols: list[str], group: str | None = None) -
     return src.mapInPandas(summarize, schema)
 
 
-def least_squares(df: DataFrame, features: list[str], label: str, group: str | None = None,
+def least_squares(df: DataFrame, features: list[str], label: str | list[str], group: str | None = None,
                   min_rows: int | None = None, tol: float = 1e-10) -> DataFrame:
     """Ordinary least squares with an intercept and no penalty, per group.
 
     Returns one row per group: ``n`` (rows used), ``weights`` (array, feature order) and
     ``intercept``; both null when ``n < min_rows`` (default p + 2).  Collinear features
-    get the minimum-norm weights (see :func:`min_norm_solve`).
+    get the minimum-norm weights (see :func:`min_norm_solve`).  With a list of labels the
+    fits share one pass over the data and the result has a ``label`` column; rows with a
+    null in any feature or label are skipped.
     """
-    p = len(features)
+    labels = [label] if isinstance(label, str) else list(label)
+    p, k = len(features), len(labels)
     need = p + 2 if min_rows is None else min_rows
-    summaries = moment_summaries(df, features + [label], group)
+    summaries = moment_summaries(df, features + labels, group)
     gtype = summaries.schema[_GROUP].dataType.simpleString()
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        n, mean, m2 = 0, np.zeros(p + 1), np.zeros((p + 1, p + 1))
+        size = p + k
+        n, mean, m2 = 0, np.zeros(size), np.zeros((size, size))
         for row in pdf.itertuples(index=False):
             n, mean, m2 = _merge(n, mean, m2, int(row.n), np.asarray(row.mean),
-                                 np.asarray(row.m2).reshape(p + 1, p + 1))
+                                 np.asarray(row.m2).reshape(size, size))
         g = pdf[_GROUP].iloc[0]
-        if n < need:
-            return pd.DataFrame({_GROUP: [g], "n": [n], "weights": [None], "intercept": [None]})
-        w = min_norm_solve(m2[:p, :p], m2[:p, p], tol)
-        b = float(mean[p] - mean[:p] @ w)
-        return pd.DataFrame({_GROUP: [g], "n": [n], "weights": [w.tolist()], "intercept": [b]})
-
-    out = summaries.groupBy(_GROUP).applyInPandas(
-        solve, f"{_GROUP} {gtype}, n long, weights array<double>, intercept double")
-    return out.withColumnRenamed(_GROUP, group) if group else out.drop(_GROUP)
+        out = []
+        for j, name in enumerate(labels):
+            if n < need:
+                out.append((g, name, n, None, None))
+                continue
+            w = min_norm_solve(m2[:p, :p], m2[:p, p + j], tol)
+            out.append((g, name, n, w.tolist(), float(mean[p + j] - mean[:p] @ w)))
+        return pd.DataFrame(out, columns=[_GROUP, "label", "n", "weights", "intercept"])
+
+    fitted = summaries.groupBy(_GROUP).applyInPandas(
+        solve, f"{_GROUP} {gtype}, label string, n long, weights array<double>, intercept double")
+    if isinstance(label, str):
+        fitted = fitted.drop("label")
+    return fitted.withColumnRenamed(_GROUP, group) if group else fitted.drop(_GROUP)
 
 
 def linear_prediction(features: list[str], weights="weights", intercept="intercept") -> F.Column:

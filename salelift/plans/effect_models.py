@@ -32,10 +32,12 @@ def fit_linear_effects(split: DataFrame) -> dict[str, dict]:
     feats = fops.model_feature_columns(split)
     scaled = fops.scaled_features(split, feats, keep=tuple(LABELS))
     names = [f"{f}_scaled" if f in ("app_id", "index", "is_train") else f for f in feats]
+    # Minimum-norm least squares is defined for any number of training rows; both labels
+    # are fitted from one pass of sufficient statistics.
+    rows = {r.label: r for r in models.least_squares(scaled.filter("is_train"), names, LABELS, min_rows=1).collect()}
     fitted = {}
     for label in LABELS:
-        # Minimum-norm least squares is defined for any number of training rows.
-        row = models.least_squares(scaled.filter("is_train"), names, label, min_rows=1).first()
+        row = rows.get(label)
         fitted[label] = {"features": names, "weights": None if row is None else row["weights"],
                          "intercept": None if row is None else row["intercept"]}
     return {"scaled": scaled, "fits": fitted}
