@@ -44,7 +44,7 @@ def _score(pos, total):
     return F.when(total > 0, F.floor(F.lit(9) * pos / total).cast("int")).otherwise(F.lit(0))
 
 
-def _cumulate(counts: DataFrame, day: str, keys: list[str] | None = None) -> DataFrame:
+def cumulate_daily(counts: DataFrame, day: str, keys: list[str] | None = None) -> DataFrame:
     """Running totals per game over per-day counts ``n`` and ``n_pos``."""
     w = (Window.partitionBy(*(keys or ["app_id"])).orderBy(day)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -63,7 +63,7 @@ def review_log_snapshots(reviews: DataFrame) -> DataFrame:
     daily = (counted_reviews(reviews)
              .groupBy("app_id", utc_day("created_at").alias("day"))
              .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("voted_up")).alias("n_pos")))
-    return _cumulate(daily, "day")
+    return cumulate_daily(daily, "day")
 
 
 def snapshot_at(reviews: DataFrame, cutoff: str = "2018-07-01 00:00:00") -> DataFrame:
@@ -97,7 +97,7 @@ def cutoff_day_snapshots(reviews: DataFrame) -> DataFrame:
     counts = (counted_reviews(reviews)
               .groupBy("app_id", cday.alias("cutoff_day"))
               .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("voted_up")).alias("n_pos")))
-    return _cumulate(counts, "cutoff_day")
+    return cumulate_daily(counts, "cutoff_day")
 
 
 def as_of_totals(events: DataFrame, snapshots: DataFrame, day: str = "date",
