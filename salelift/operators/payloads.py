@@ -121,3 +121,12 @@ def review_snapshot(parsed: DataFrame, cutoff_date: str = "2018-07-01") -> DataF
     return (usable.groupBy("app_id").agg(latest)
             .select("app_id", "s.review_score", "s.review_score_desc", "s.total_positive", "s.total_negative",
                     "s.total_reviews"))
+
+
+def flatten_review_summaries(parsed: DataFrame) -> DataFrame:
+    """Every accepted review-summary response as one flat row: fetch, game, cutoff date and
+    the five query_summary fields (any cutoff date; see :func:`review_snapshot` for one)."""
+    return (parsed.filter(F.col("status") == "accepted")
+            .select("fetch_id", "app_id", "cutoff_date", "fetched_at", "doc.query_summary.review_score",
+                    "doc.query_summary.review_score_desc", "doc.query_summary.total_positive",
+                    "doc.query_summary.total_negative", "doc.query_summary.total_reviews"))
