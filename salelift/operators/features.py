@@ -51,25 +51,34 @@ def multi_hot(tags: DataFrame, genres: str = "genres", categories: str = "catego
 
 
 def dense_row_id(df: DataFrame, key: str = "app_id", order: str = "index", name: str = "uid",
-                 bucket_width: int = 1 << 16) -> DataFrame:
-    """Number all rows from 1 in (key, order) order without a single-partition window.
-
-    Row counts per key are turned into offsets by a two-level prefix sum: first over
-    key buckets (``key div bucket_width``, bounded by the key range), then over keys
-    within each bucket.  Each row adds its position within its key.
+                 n_ranges: int = 256) -> DataFrame:
+    """Number all rows from 1 in (key, order) order without a single-partition window over rows.
+
+    Row counts per key are turned into offsets by a two-level prefix sum over ``n_ranges``
+    key ranges cut at approximate quantiles of the keys: keys are summed within each range
+    (a window per range) and the few range totals are summed in order.  Only the range
+    boundaries (at most ``n_ranges`` values) reach the driver, and the one ordered window
+    over all ranges holds ``n_ranges`` rows whatever the data size.  Each row then adds
+    its position within its key.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).withColumn(
-        "_b", F.floor(F.col(key) / F.lit(bucket_width)))
-    buckets = counts.groupBy("_b").agg(F.sum("_n").alias("_bn"))
-    before_bucket = F.coalesce(F.sum("_bn").over(
-        Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    buckets = buckets.select("_b", before_bucket.alias("_boff"))
-    in_bucket = F.coalesce(F.sum("_n").over(
-        Window.partitionBy("_b").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    offsets = (counts.select(key, "_b", in_bucket.alias("_koff"))
-               .join(buckets, "_b").select(key, (F.col("_boff") + F.col("_koff")).alias("_off")))
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    probs = [i / n_ranges for i in range(1, n_ranges)]
+    bounds = sorted(set(counts.approxQuantile(key, probs, 1.0 / (4 * n_ranges)))) if n_ranges > 1 else []
+    # Range index = number of boundaries strictly below the key (boundaries ascending).
+    rng = F.lit(0)
+    for b in bounds:
+        rng = rng + F.when(F.col(key) > F.lit(b), 1).otherwise(0)
+    counts = counts.withColumn("_r", rng.cast("int"))
+    in_range = F.coalesce(F.sum("_n").over(
+        Window.partitionBy("_r").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranges = counts.groupBy("_r").agg(F.sum("_n").alias("_rn"))
+    before_range = F.coalesce(F.sum("_rn").over(
+        Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranges = ranges.select("_r", before_range.alias("_roff"))
+    offsets = (counts.select(key, "_r", in_range.alias("_koff"))
+               .join(F.broadcast(ranges), "_r").select(key, (F.col("_roff") + F.col("_koff")).alias("_off")))
     pos = F.row_number().over(Window.partitionBy(key).orderBy(order))
-    return (df.join(offsets, key).withColumn(name, (F.col("_off") + pos).cast("bigint")).drop("_off"))
+    return df.join(offsets, key).withColumn(name, (F.col("_off") + pos).cast("bigint")).drop("_off")
 
 
 def sales_table(episodes: DataFrame, with_uid: bool = True) -> DataFrame:

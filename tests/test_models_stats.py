@@ -95,9 +95,9 @@ def test_approx_quartiles_within_rank_bound(spark):
 
 def test_dense_row_id_equals_global_numbering(spark):
     rng = random.Random(11)
-    rows = [(rng.choice([10, 20, 70000, 140000, 5]), i) for i in range(300)]
+    rows = [(rng.choice([10, 20, 70000, 140000, 5, 2**62, -(2**40)]), i) for i in range(300)]
     df = spark.createDataFrame(rows, "app_id long, index long").repartition(6)
-    got = {(r.app_id, r["index"]): r.uid for r in features.dense_row_id(df, bucket_width=16).collect()}
+    got = {(r.app_id, r["index"]): r.uid for r in features.dense_row_id(df, n_ranges=3).collect()}
     expected = {k: i + 1 for i, k in enumerate(sorted((a, b) for a, b in rows))}
     assert got == expected
 
