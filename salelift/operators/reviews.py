@@ -67,21 +67,21 @@ def review_log_snapshots(reviews: DataFrame) -> DataFrame:
 
 
 def snapshot_at(reviews: DataFrame, cutoff: str = "2018-07-01 00:00:00") -> DataFrame:
-    """Totals of every reviewed game as they stood at ``cutoff`` (UTC, inclusive).
+    """Totals of every game with any review row, as they stood at ``cutoff`` (UTC, inclusive).
 
-    One aggregate over the counted reviews; games whose reviews all came later get zeros.
+    One aggregate over the counted reviews; games with no counted review up to the
+    cutoff (all later, or all their rows superseded by versions under another game) get
+    zeros.
     """
     at = F.col("created_at") <= F.to_timestamp(F.lit(cutoff))
     totals = (counted_reviews(reviews).groupBy("app_id")
-              .agg(F.count_if(at).alias("total_reviews"),
-                   F.count_if(at & F.col("voted_up")).alias("total_positive")))
-    return totals.select(
-        "app_id",
-        F.col("total_reviews").cast("bigint").alias("total_reviews"),
-        F.col("total_positive").cast("bigint").alias("total_positive"),
-        (F.col("total_reviews") - F.col("total_positive")).cast("bigint").alias("total_negative"),
-        _score(F.col("total_positive"), F.col("total_reviews")).alias("review_score"),
-    )
+              .agg(F.count_if(at).alias("t"), F.count_if(at & F.col("voted_up")).alias("p")))
+    games = reviews.select("app_id").filter(F.col("app_id").isNotNull()).distinct()
+    t = F.coalesce(F.col("t"), F.lit(0)).cast("bigint")
+    p = F.coalesce(F.col("p"), F.lit(0)).cast("bigint")
+    return games.join(totals, "app_id", "left").select(
+        "app_id", t.alias("total_reviews"), p.alias("total_positive"), (t - p).alias("total_negative"),
+        _score(p, t).alias("review_score"))
 
 
 def cutoff_day_snapshots(reviews: DataFrame) -> DataFrame:

@@ -248,11 +248,15 @@ WHERE rank <= 20
 
 # Service against log totals at the 2018-07-01 cutoff.
 REVIEW_TOTALS_CROSS_CHECK_SQL = "WITH" + _q.SUMMARY_CTES + "," + _q.COUNTED_CTE + """,
-log AS (
+at_cutoff AS (
   SELECT app_id,
          count(*) FILTER (WHERE created_at <= TIMESTAMPTZ '2018-07-01 00:00:00+00') AS t,
          count(*) FILTER (WHERE created_at <= TIMESTAMPTZ '2018-07-01 00:00:00+00' AND voted_up) AS p
-  FROM counted GROUP BY app_id)
+  FROM counted GROUP BY app_id),
+log AS (
+  SELECT g.app_id, coalesce(a.t, 0) AS t, coalesce(a.p, 0) AS p
+  FROM (SELECT DISTINCT app_id FROM game_reviews WHERE app_id IS NOT NULL) g
+  LEFT JOIN at_cutoff a ON a.app_id = g.app_id)
 SELECT s.app_id, s.total_reviews AS service_total, CAST(l.t AS BIGINT) AS log_total,
        CAST(s.total_reviews - l.t AS BIGINT) AS total_gap,
        CASE WHEN s.total_reviews <> 0 THEN CAST(s.total_positive AS DOUBLE) / s.total_reviews END AS service_positive_share,

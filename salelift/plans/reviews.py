@@ -101,14 +101,16 @@ SELECT app_id, day, CAST(t AS BIGINT) AS total_reviews, CAST(p AS BIGINT) AS tot
 FROM cum
 """
 
-# Totals at the 2018-07-01 00:00 UTC cutoff over the counted reviews.
-REVIEW_SNAPSHOT_FROM_LOG_SQL = "WITH" + _COUNTED_SQL + """
-SELECT app_id,
-       CAST(count(*) FILTER (WHERE created_at <= TIMESTAMPTZ '2018-07-01 00:00:00+00') AS BIGINT) AS total_reviews,
-       CAST(count(*) FILTER (WHERE created_at <= TIMESTAMPTZ '2018-07-01 00:00:00+00' AND voted_up) AS BIGINT) AS total_positive,
-       CAST(count(*) FILTER (WHERE created_at <= TIMESTAMPTZ '2018-07-01 00:00:00+00' AND NOT voted_up) AS BIGINT) AS total_negative,
-       CAST(CASE WHEN count(*) FILTER (WHERE created_at <= TIMESTAMPTZ '2018-07-01 00:00:00+00') = 0 THEN 0
-            ELSE floor(9 * count(*) FILTER (WHERE created_at <= TIMESTAMPTZ '2018-07-01 00:00:00+00' AND voted_up)
-                       / count(*) FILTER (WHERE created_at <= TIMESTAMPTZ '2018-07-01 00:00:00+00')) END AS INTEGER) AS review_score
-FROM counted GROUP BY app_id
+# Totals at the 2018-07-01 00:00 UTC cutoff over the counted reviews, for every reviewed game.
+REVIEW_SNAPSHOT_FROM_LOG_SQL = "WITH" + _COUNTED_SQL + """,
+at_cutoff AS (
+  SELECT app_id,
+         count(*) FILTER (WHERE created_at <= TIMESTAMPTZ '2018-07-01 00:00:00+00') AS t,
+         count(*) FILTER (WHERE created_at <= TIMESTAMPTZ '2018-07-01 00:00:00+00' AND voted_up) AS p
+  FROM counted GROUP BY app_id),
+games AS (SELECT DISTINCT app_id FROM game_reviews WHERE app_id IS NOT NULL)
+SELECT g.app_id, CAST(coalesce(t, 0) AS BIGINT) AS total_reviews, CAST(coalesce(p, 0) AS BIGINT) AS total_positive,
+       CAST(coalesce(t, 0) - coalesce(p, 0) AS BIGINT) AS total_negative,
+       CAST(CASE WHEN coalesce(t, 0) = 0 THEN 0 ELSE floor(9 * p / t) END AS INTEGER) AS review_score
+FROM games g LEFT JOIN at_cutoff a ON a.app_id = g.app_id
 """
