@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from salelift.operators import pages
 from salelift.sources.schemas import STORE_PAGES
 
@@ -77,3 +79,80 @@ def test_every_member_of_identical_pages_is_listed(spark):
     df = _pages(spark, [(1, "u1", DETAIL), (2, "u2", DETAIL), (3, "u3", DETAIL), (4, "u4", LISTING)])
     got = {(r.page_id, r.group_size, r.refetch_url) for r in pages.duplicate_contents(df).collect()}
     assert got == {(1, 3, "u1"), (2, 3, "u2"), (3, 3, "u3")}
+
+
+class _Tables:
+    """Independent reference: Python's HTML parser collecting tables, rows, cells and links."""
+
+    def __init__(self, html_text: str):
+        from html.parser import HTMLParser
+
+        self.tables, self.sections = [], []
+        outer = self
+
+        class P(HTMLParser):
+            def __init__(self):
+                super().__init__(convert_charrefs=True)
+                self.table = self.row = self.cell = None
+                self.section = None
+
+            def handle_starttag(self, tag, attrs):
+                attrs = dict(attrs)
+                classes = (attrs.get("class") or "").split()
+                if tag == "section" and "breakdown" in classes:
+                    self.section = []
+                    outer.sections.append(self.section)
+                elif tag == "table":
+                    self.table = {"app": "app-table" in classes, "rows": []}
+                    outer.tables.append(self.table)
+                    if self.section is not None:
+                        self.section.append(self.table)
+                elif tag == "tr" and self.table is not None:
+                    self.row = {"cells": [], "href": None}
+                    self.table["rows"].append(self.row)
+                elif tag in ("td", "th") and self.row is not None:
+                    self.cell = []
+                elif tag == "a" and self.row is not None and self.row["href"] is None:
+                    self.row["href"] = attrs.get("href")
+
+            def handle_endtag(self, tag):
+                if tag in ("td", "th") and self.cell is not None:
+                    self.row["cells"].append("".join(self.cell).strip())
+                    self.cell = None
+                elif tag == "table":
+                    self.table = None
+                elif tag == "section":
+                    self.section = None
+
+            def handle_data(self, data):
+                if self.cell is not None:
+                    self.cell.append(data)
+
+        P().feed(html_text)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "sf0.1", "odd"])
+def test_extraction_agrees_with_an_html_parser_on_crawled_pages(spark, data_root, dataset):
+    import os
+    import pyarrow.parquet as pq
+
+    data_dir = os.path.join(data_root, dataset)
+    pages_tbl = pq.read_table(f"{data_dir}/store_pages.parquet").to_pylist()
+    expected_catalog, expected_prices = [], []
+    for page in pages_tbl:
+        parsed = _Tables(page["html"])
+        app_tables = [t for t in parsed.tables if t["app"]]
+        if app_tables:
+            kept = [r for r in app_tables[0]["rows"][1:] if len(r["cells"]) >= 5]
+            for i, r in enumerate(kept, 1):
+                expected_catalog.append((page["page_id"], i, r["cells"][1], r["href"], r["cells"][3], r["cells"][4]))
+        if len(parsed.sections) == 2 and parsed.sections[0]:
+            kept = [r for r in parsed.sections[0][0]["rows"][1:] if len(r["cells"]) >= 4]
+            for i, r in enumerate(kept, 1):
+                expected_prices.append((page["page_id"], i, *r["cells"][:4]))
+    df = spark.read.parquet(f"{data_dir}/store_pages.parquet")
+    got_catalog = sorted((r.page_id, r.position, r.title, r.url, r.discount, r.popularity)
+                         for r in pages.extract_catalog(df).collect())
+    got_prices = sorted(tuple(r) for r in pages.extract_section_log(df, 0, ["date", "price", "gain", "discount"]).collect())
+    assert got_catalog == sorted(expected_catalog)
+    assert got_prices == sorted(expected_prices)
