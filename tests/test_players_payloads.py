@@ -6,6 +6,8 @@ import csv
 import datetime as dt
 import json
 
+import pytest
+
 from salelift.operators import payloads, players
 from salelift.sources.schemas import APP_DETAILS, REVIEW_SUMMARIES
 
@@ -122,3 +124,26 @@ def test_review_summary_statuses_and_latest_usable(spark):
         1: "retry", 2: "failed", 3: "accepted", 4: "accepted", 5: "failed", 6: "failed"}
     snap = payloads.review_snapshot(parsed).collect()
     assert [(r.app_id, r.total_reviews) for r in snap] == [(10, 9)]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "sf0.1", "odd"])
+def test_clean_counts_agree_with_a_csv_reader_on_the_file(spark, data_root, dataset):
+    import os
+    import pyarrow.parquet as pq
+
+    data_dir = os.path.join(data_root, dataset)
+    lines = sorted(pq.read_table(f"{data_dir}/player_lines.parquet").to_pylist(), key=lambda r: r["line_no"])
+
+    def whole(text):
+        t = text.strip()
+        return int(t) if t.lstrip("+-").isdigit() and len(t.lstrip("+-")) <= 18 else None
+
+    expected = set()
+    for row in lines:
+        fields = next(csv.reader([row["line"]]), [])
+        if len(fields) != 3 or [f.strip().lower() for f in fields] == [h.lower() for h in players.HEADER]:
+            continue
+        expected.add((fields[0], whole(fields[1].replace(",", "")), whole(fields[2])))
+    got = {tuple(r) for r in players.clean_player_counts(spark.read.parquet(f"{data_dir}/player_lines.parquet"))
+           .select("title", "players", "app_id").collect()}
+    assert got == expected
