@@ -1,4 +1,4 @@
-"""SQL building blocks (common table expressions) shared by the jobs' reference SQL."""
+"""SQL building blocks (common table expressions) shared by the SQL statements of the jobs' results."""
 
 # Latest scrape per game and day, then price changes with ratio and whole-percent discount.
 PRICE_CHANGE_CTES = """

@@ -82,7 +82,7 @@ def test_every_member_of_identical_pages_is_listed(spark):
 
 
 class _Tables:
-    """Independent reference: Python's HTML parser collecting tables, rows, cells and links."""
+    """An independent parse with Python's HTML parser, collecting tables, rows, cells and links."""
 
     def __init__(self, html_text: str):
         from html.parser import HTMLParser
