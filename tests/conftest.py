@@ -35,6 +35,14 @@ def small_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
+def dataset_dir(data_root: str, name: str) -> str:
+    """A table folder under the test-data root; the test is skipped when it is absent."""
+    path = os.path.join(data_root, name)
+    if not os.path.isdir(path):
+        pytest.skip(f"{name} tables not present")
+    return path
+
+
 @pytest.fixture
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -8,6 +8,7 @@ import pytest
 
 from salelift.operators import pages
 from salelift.sources.schemas import STORE_PAGES
+from conftest import dataset_dir
 
 LISTING = """<html><body><table class="nav"><tr><td>x</td></tr></table>
 <table class="app-table wide"><thead><tr><th>#</th><th>Game</th><th>Price</th><th>Discount</th><th>Popularity</th></tr></thead>
@@ -136,7 +137,7 @@ def test_extraction_agrees_with_an_html_parser_on_crawled_pages(spark, data_root
     import os
     import pyarrow.parquet as pq
 
-    data_dir = os.path.join(data_root, dataset)
+    data_dir = dataset_dir(data_root, dataset)
     pages_tbl = pq.read_table(f"{data_dir}/store_pages.parquet").to_pylist()
     expected_catalog, expected_prices = [], []
     for page in pages_tbl:

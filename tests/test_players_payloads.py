@@ -10,6 +10,7 @@ import pytest
 
 from salelift.operators import payloads, players
 from salelift.sources.schemas import APP_DETAILS, REVIEW_SUMMARIES
+from conftest import dataset_dir
 
 # Invented player-count lines covering quoting, separators, blanks, a header and bad field counts.
 LINES = [
@@ -131,7 +132,7 @@ def test_clean_counts_agree_with_a_csv_reader_on_the_file(spark, data_root, data
     import os
     import pyarrow.parquet as pq
 
-    data_dir = os.path.join(data_root, dataset)
+    data_dir = dataset_dir(data_root, dataset)
     lines = sorted(pq.read_table(f"{data_dir}/player_lines.parquet").to_pylist(), key=lambda r: r["line_no"])
 
     def whole(text):
