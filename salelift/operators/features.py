@@ -3,9 +3,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from salelift.functions import hash_bucket_pct, sale_effects, year_of
+from salelift.session import reuse
 
 FEATURE_BASE = ["uid", "app_id", "index", "year", "popularity", "review_score", "discount", "historical_low",
                 "sale_price_scale", "days", "sale_increase_rate", "normal_increase_rate", "effect_min",
@@ -61,14 +64,16 @@ def dense_row_id(df: DataFrame, key: str = "app_id", order: str = "index", name:
     over all ranges holds ``n_ranges`` rows whatever the data size.  Each row then adds
     its position within its key.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    from pyspark.ml.feature import Bucketizer
+
+    counts = reuse(df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                   .withColumn("_k", F.col(key).cast("double")))
     probs = [i / n_ranges for i in range(1, n_ranges)]
-    bounds = sorted(set(counts.approxQuantile(key, probs, 1.0 / (4 * n_ranges)))) if n_ranges > 1 else []
-    # Range index = number of boundaries strictly below the key (boundaries ascending).
-    rng = F.lit(0)
-    for b in bounds:
-        rng = rng + F.when(F.col(key) > F.lit(b), 1).otherwise(0)
-    counts = counts.withColumn("_r", rng.cast("int"))
+    bounds = sorted(set(counts.approxQuantile("_k", probs, 1.0 / (4 * n_ranges)))) if n_ranges > 1 else []
+    # Range index by binary search over the ascending boundaries (monotone in the key).
+    splits = [float("-inf")] + [b for b in bounds if math.isfinite(b)] + [float("inf")]
+    counts = (Bucketizer(splits=splits, inputCol="_k", outputCol="_rd").transform(counts)
+              .withColumn("_r", F.col("_rd").cast("int")).drop("_rd", "_k"))
     in_range = F.coalesce(F.sum("_n").over(
         Window.partitionBy("_r").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ranges = counts.groupBy("_r").agg(F.sum("_n").alias("_rn"))
@@ -99,7 +104,8 @@ def sales_table(episodes: DataFrame, with_uid: bool = True) -> DataFrame:
         eff_min.alias("effect_min"), eff_plus.alias("effect_plus"))
     if not with_uid:
         return feats
-    return dense_row_id(feats).select(*FEATURE_BASE)
+    # Numbering reads the sales several times; materialise them once.
+    return dense_row_id(reuse(feats)).select(*FEATURE_BASE)
 
 
 def tagged_games(tags: DataFrame) -> DataFrame:
@@ -116,7 +122,7 @@ def sale_rows(episodes: DataFrame, tags: DataFrame) -> DataFrame:
 def sale_features(episodes: DataFrame, tags: DataFrame) -> DataFrame:
     """The analysis table: sales of games having both genres and categories, with one
     0/1 column per genre and category occurring among those games."""
-    sales = sales_table(episodes)
+    sales = reuse(sales_table(episodes))
     tagged = tagged_games(tags)
     present = tagged.join(sales.select("app_id").distinct(), "app_id", "left_semi")
     indicators = multi_hot(present)
