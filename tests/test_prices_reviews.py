@@ -54,6 +54,26 @@ def test_latest_scrape_wins_then_higher_price(spark):
     assert daily == {day: 5.0, D(2020, 1, 2): 3.0, D(2020, 1, 3): 3.0}
 
 
+def test_kept_columns_equal_the_full_winner(spark, scratch):
+    # Many scrapes per day with tied times, null prices and differing annotations, so the
+    # cut rank must still pick the same price and owners as the full one.
+    rng = random.Random(7)
+    rows = []
+    for _ in range(400):
+        day = D(2020, 1, rng.randint(1, 4))
+        scraped = T(2020, 1, 5, rng.choice([0, 1]))
+        rows.append((rng.randint(1, 3), day, rng.choice(["10", "20", None]), rng.choice(["a", "b"]), "",
+                     rng.choice(["red", None]), rng.choice([1.0, 2.0, None]), "", scraped))
+    h = spark.createDataFrame(rows, PRICE_HISTORY)
+    full = prices.latest_daily_prices(h).select("app_id", "date", "owners", "price")
+    cut = prices.latest_daily_prices(h, keep=["owners", "price"])
+    assert sorted(full.collect()) == sorted(cut.collect())
+    h.write.parquet(f"{scratch}/history")
+    read = prices.latest_daily_prices(spark.read.parquet(f"{scratch}/history"), keep=["owners", "price"])
+    scan = read._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<app_id:bigint,date:date,owners:string,price:double,scraped_at:timestamp>" in scan
+
+
 def test_zero_old_price_has_null_ratio_and_discount(spark):
     h = _history(spark, [(10, D(2020, 1, 1), 0.0), (10, D(2020, 1, 2), 4.0)])
     (r,) = prices.price_changes(h).collect()
