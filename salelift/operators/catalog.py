@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from salelift.operators.quantiles import exact_percentiles
+from salelift.session import reuse
+
 #: Genre ids left out of the genre price report (a game still counts in its other genres).
 EXCLUDED_GENRES = ["51", "53", "55", "57"]
 
@@ -33,13 +36,16 @@ def genre_rows(paid: DataFrame, tags: DataFrame, dictionary: DataFrame,
 
 
 def genre_price_stats(rows: DataFrame) -> DataFrame:
-    """Mean and exact median price per genre name, in one aggregate.
+    """Mean and exact median price per genre name.
 
-    ``percentile`` keeps a count per distinct price, so its state follows the number of
-    distinct prices, not the number of games in the genre.
+    The mean is a plain aggregate; the median comes from :func:`exact_percentiles`, so a
+    genre holding most games is still spread over many tasks.
     """
-    return rows.groupBy("name").agg(F.avg("price").alias("avg_price"),
-                                    F.percentile("price", 0.5).alias("med_val"))
+    rows = reuse(rows.select("name", "price"))  # read by the mean and by the median passes
+    means = rows.groupBy("name").agg(F.avg("price").alias("avg_price"))
+    medians = exact_percentiles(rows, ["name"], "price", {"med_val": 0.5})
+    return means.join(medians, means["name"].eqNullSafe(medians["name"]), "left").select(
+        means["name"], "avg_price", "med_val")
 
 
 def approx_genre_median(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window, functions as F
 
 from salelift.functions import discount_pct
+from salelift.operators.quantiles import exact_percentiles
+from salelift.session import reuse
 
 
 def _unpivot_counts(row_df: DataFrame, names: list[str], label: str, value: str) -> DataFrame:
@@ -81,16 +83,14 @@ def describe_by(df: DataFrame, group: str, cols: list[str]) -> DataFrame:
 def box_stats(df: DataFrame, group: str, cols: list[str]) -> DataFrame:
     """Box-plot numbers per (group, column): exact quartiles, 1.5 IQR whiskers, outlier count.
 
-    Quartiles use ``percentile`` (linear interpolation at p*(n-1)); its state is a count
-    per distinct value, so memory follows distinct values, not rows.  The per-group limits
-    join back to the values for the whisker pass; the limits table has one row per
-    (group, column) and is broadcast when AQE measures it small.
+    Quartiles interpolate linearly at p*(n-1) and come from :func:`exact_percentiles`, so
+    no (group, column) is gathered into one task.  The per-group limits join back to the
+    values for the whisker pass; the limits table has one row per (group, column) and is
+    broadcast when AQE measures it small.
     """
-    v = long_values(df, group, cols).filter(F.col("value").isNotNull())
-    q = (v.groupBy(group, "column")
-         .agg(F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")))
-    q = q.select(group, "column", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                 F.col("q")[2].alias("q3"))
+    # Read by the quartile passes and again by the whisker pass: materialised once.
+    v = reuse(long_values(df, group, cols).filter(F.col("value").isNotNull()))
+    q = exact_percentiles(v, [group, "column"], "value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
     q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
          .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     limits = q.select(group, "column", "_lo", "_hi")
