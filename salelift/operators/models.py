@@ -3,10 +3,12 @@ statistics, MLlib trees and forests, and test-split metrics.
 
 Least squares never collects rows.  Each partition reduces its rows to (n, mean, centred
 cross-product matrix) per group with NumPy; partitions' summaries merge exactly (Chan's
-parallel update) inside one small task per group, which then solves the normal
-equations, taking the minimum-norm solution when features are collinear (rank is
-judged on the correlation matrix, so units do not matter).  A group's summary is
-(p+1)^2 numbers per partition, independent of the number of rows.
+parallel update) in two levels - first within at most ``MERGE_FAN_IN`` buckets of source
+partitions, then per group - so the task that solves the normal equations receives at
+most ``MERGE_FAN_IN`` summaries however many partitions the input has.  It takes the
+minimum-norm solution when features are collinear (rank is judged on the correlation
+matrix, so units do not matter).  A summary is (p+1)^2 numbers, independent of the
+number of rows.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
 _GROUP = "_group"
+#: Partition summaries merged by one task at either level of the merge.
+MERGE_FAN_IN = 64
 
 
 def _merge(n_a, mean_a, m2_a, n_b, mean_b, m2_b):
@@ -97,6 +101,26 @@ def moment_summaries(df: DataFrame, cols: list[str], group: str | None = None) -
     return src.mapInPandas(summarize, schema)
 
 
+def _merge_rows(pdf: pd.DataFrame, size: int):
+    n, mean, m2 = 0, np.zeros(size), np.zeros((size, size))
+    for row in pdf.itertuples(index=False):
+        n, mean, m2 = _merge(n, mean, m2, int(row.n), np.asarray(row.mean), np.asarray(row.m2).reshape(size, size))
+    return n, mean, m2
+
+
+def merged_summaries(summaries: DataFrame, size: int, fan_in: int = MERGE_FAN_IN) -> DataFrame:
+    """Merge partition summaries per group and bucket of source partitions, leaving at most
+    ``fan_in`` summaries per group for the final merge."""
+    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
+        n, mean, m2 = _merge_rows(pdf, size)
+        return pd.DataFrame({_GROUP: [pdf[_GROUP].iloc[0]], "n": [int(n)], "mean": [mean.tolist()],
+                             "m2": [m2.ravel().tolist()]})
+
+    bucket = F.pmod(F.spark_partition_id(), F.lit(fan_in))
+    return (summaries.withColumn("_bucket", bucket)
+            .groupBy(_GROUP, "_bucket").applyInPandas(combine, summaries.schema))
+
+
 def least_squares(df: DataFrame, features: list[str], label: str | list[str], group: str | None = None,
                   min_rows: int | None = None, tol: float = 1e-10) -> DataFrame:
     """Ordinary least squares with an intercept and no penalty, per group.
@@ -110,15 +134,11 @@ def least_squares(df: DataFrame, features: list[str], label: str | list[str], gr
     labels = [label] if isinstance(label, str) else list(label)
     p, k = len(features), len(labels)
     need = p + 2 if min_rows is None else min_rows
-    summaries = moment_summaries(df, features + labels, group)
+    summaries = merged_summaries(moment_summaries(df, features + labels, group), p + k)
     gtype = summaries.schema[_GROUP].dataType.simpleString()
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        size = p + k
-        n, mean, m2 = 0, np.zeros(size), np.zeros((size, size))
-        for row in pdf.itertuples(index=False):
-            n, mean, m2 = _merge(n, mean, m2, int(row.n), np.asarray(row.mean),
-                                 np.asarray(row.m2).reshape(size, size))
+        n, mean, m2 = _merge_rows(pdf, p + k)
         g = pdf[_GROUP].iloc[0]
         out = []
         for j, name in enumerate(labels):

@@ -31,6 +31,20 @@ def test_least_squares_matches_numpy(spark):
     assert row.weights == pytest.approx(list(coef[1:]), rel=1e-8)
 
 
+def test_least_squares_over_many_partitions_merges_in_two_levels(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(600, 2))
+    y = 1 + x @ [4.0, -2.0] + rng.normal(size=600)
+    df = _frame(spark, x, y).repartition(90)
+    merged = models.merged_summaries(models.moment_summaries(df, ["x0", "x1", "y"]), 3, fan_in=8)
+    assert merged.count() <= 8
+    (row,) = models.least_squares(df, ["x0", "x1"], "y").collect()
+    coef = np.linalg.lstsq(np.column_stack([np.ones(len(y)), x]), y, rcond=None)[0]
+    assert row.n == 600
+    assert row.intercept == pytest.approx(coef[0], rel=1e-8)
+    assert row.weights == pytest.approx(list(coef[1:]), rel=1e-8)
+
+
 def test_least_squares_per_group_and_minimum_norm(spark):
     rng = np.random.default_rng(2)
     x0 = rng.normal(size=200)
