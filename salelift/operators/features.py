@@ -24,14 +24,24 @@ def _id_order(v: str):
     return (0, int(v), v) if v.isdigit() else (1, 0, v)
 
 
-def tag_vocabulary(tags: DataFrame, col: str) -> list[str]:
-    """Distinct ids of a tag-array column, numeric ids in numeric order.
+def tag_vocabularies(tags: DataFrame, cols: list[str]) -> dict[str, list[str]]:
+    """Distinct ids of each tag-array column, numeric ids in numeric order, from one pass.
 
-    Only the vocabulary reaches the driver (it names the output columns), never rows.
+    Only the vocabularies reach the driver (they name the output columns), never rows.
     """
-    vals = [r[0] for r in tags.select(F.explode(col).alias("t")).filter(F.col("t").isNotNull())
-            .distinct().collect()]
-    return sorted(vals, key=_id_order)
+    def labelled(c: str):
+        return F.transform(F.coalesce(F.col(c), F.array().cast("array<string>")),
+                           lambda t: F.struct(F.lit(c).alias("kind"), t.alias("t")))
+
+    tagged = [labelled(c) for c in cols]
+    pairs = (tags.select(F.explode(F.concat(*tagged)).alias("p")).select("p.kind", "p.t")
+             .filter(F.col("t").isNotNull()).distinct().collect())
+    return {c: sorted((r["t"] for r in pairs if r["kind"] == c), key=_id_order) for c in cols}
+
+
+def tag_vocabulary(tags: DataFrame, col: str) -> list[str]:
+    """Distinct ids of one tag-array column, numeric ids in numeric order."""
+    return tag_vocabularies(tags, [col])[col]
 
 
 def multi_hot(tags: DataFrame, genres: str = "genres", categories: str = "categories",
@@ -40,10 +50,13 @@ def multi_hot(tags: DataFrame, genres: str = "genres", categories: str = "catego
     """One row per game with a 0/1 column per genre id and per category id.
 
     Encoded once per game with ``array_contains`` (no pivot, no per-row join); a game
-    with an empty list gets 0 in every column of that kind.
+    with an empty list gets 0 in every column of that kind.  Vocabularies not given are
+    read from ``tags`` in one pass.
     """
-    gv = genre_vocab if genre_vocab is not None else tag_vocabulary(tags, genres)
-    cv = category_vocab if category_vocab is not None else tag_vocabulary(tags, categories)
+    missing = [c for c, v in ((genres, genre_vocab), (categories, category_vocab)) if v is None]
+    found = tag_vocabularies(tags, missing) if missing else {}
+    gv = genre_vocab if genre_vocab is not None else found[genres]
+    cv = category_vocab if category_vocab is not None else found[categories]
 
     def flag(col, v):
         return F.coalesce(F.array_contains(F.col(col), F.lit(v)), F.lit(False)).cast("int")
