@@ -36,20 +36,28 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[st
     of ``probs`` (name -> p)."""
     names, ps = list(probs), [float(p) for p in probs.values()]
     v = df.select(F.struct(*keys).alias(_G), F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    widest = (v.groupBy(_G).agg(F.approx_count_distinct("_v", 0.05).alias("_d"))
-              .agg(F.max("_d")).first()[0])
+    widest, n_groups = (v.groupBy(_G).agg(F.approx_count_distinct("_v", 0.05).alias("_d"))
+                        .agg(F.max("_d"), F.count(F.lit(1))).first())
     if widest is None or widest <= max_distinct_in_one_task:
         out = v.groupBy(_G).agg(*[F.percentile("_v", p).alias(n) for n, p in zip(names, ps)])
     else:
-        out = _ranged_percentiles(v, names, ps, n_ranges, accuracy)
+        out = _ranged_percentiles(v, names, ps, n_ranges, accuracy, n_groups)
     return out.select(*[F.col(f"{_G}.{k}").alias(k) for k in keys], *names)
 
 
+#: Most cut points (groups x ranges) sent whole to every task; beyond it the cut points join
+#: by shuffle, where AQE splits a skewed group.
+MAX_BROADCAST_CUTS = 2_000_000
+
+
 def _ranged_percentiles(v: DataFrame, names: list[str], ps: list[float], n_ranges: int,
-                        accuracy: int) -> DataFrame:
+                        accuracy: int, n_groups: int) -> DataFrame:
     if n_ranges > 1:
         cuts = [i / n_ranges for i in range(1, n_ranges)]
         bounds = v.groupBy(_G).agg(F.percentile_approx("_v", cuts, accuracy).alias("_b"))
+        if n_groups * n_ranges <= MAX_BROADCAST_CUTS:
+            # Counted above, so the rows never shuffle by group and a hot group stays spread.
+            bounds = F.broadcast(bounds)
         # A value's range is the number of cut points strictly below it: monotone in the
         # value, so the ranges of a group are ordered like its values.
         ranged = v.join(bounds, _G).select(_G, F.size(F.filter("_b", lambda b: b < F.col("_v"))).alias("_r"), "_v")
