@@ -1,4 +1,9 @@
-"""The player-count study: release-year cohorts, their profiles and four models per cohort."""
+"""The player-count study: release-year cohorts, their profiles and four models per cohort.
+
+Release years are clamped into seven cohorts, so a per-cohort table (fitted lines, weights)
+has at most eight rows with the null cohort; such tables are broadcast to the test rows,
+which therefore never shuffle by cohort however large one cohort grows.
+"""
 
 from __future__ import annotations
 
@@ -77,7 +82,7 @@ def _linear_scored(split: DataFrame) -> DataFrame:
     lines = _simple_lines(split)
     test = split.filter(~F.col("is_train"))
     pred = F.col("intercept") + F.col("slope") * F.col("total_reviews").cast("double")
-    return test.join(lines, "cohort", "left").withColumn("prediction", pred)
+    return test.join(F.broadcast(lines), "cohort", "left").withColumn("prediction", pred)
 
 
 def player_linear_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +116,7 @@ def player_multi_linear_by_cohort(spark: SparkSession, data_dir: str) -> DataFra
     """Least squares of players on review score and positive and negative totals per cohort."""
     split = reuse(split_cohort_table(spark, data_dir))
     fit = _multi_fit(split)
-    scored = (split.filter(~F.col("is_train")).join(fit.drop("n"), "cohort", "left")
+    scored = (split.filter(~F.col("is_train")).join(F.broadcast(fit.drop("n")), "cohort", "left")
               .withColumn("prediction", models.linear_prediction(MULTI_FEATURES)))
     metrics = models.regression_metrics(scored, "players", "prediction", len(MULTI_FEATURES), "cohort")
     weights = fit.select("cohort", *[F.col("weights")[i].alias(f"w_{f}") for i, f in enumerate(MULTI_FEATURES)],
@@ -166,7 +171,7 @@ def player_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = _split_counts(split)
     simple = models.regression_metrics(_linear_scored(split), "players", "prediction", 1, "cohort")
     fit = _multi_fit(split)
-    multi_scored = (split.filter(~F.col("is_train")).join(fit.drop("n"), "cohort", "left")
+    multi_scored = (split.filter(~F.col("is_train")).join(F.broadcast(fit.drop("n")), "cohort", "left")
                     .withColumn("prediction", models.linear_prediction(MULTI_FEATURES)))
     multi = models.regression_metrics(multi_scored, "players", "prediction", len(MULTI_FEATURES), "cohort")
     cols = ["cohort", "model", "n_train", "n_test", "rmse", "mae", "r2", "adjusted_r2"]
