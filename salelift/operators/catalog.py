@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from salelift.operators.quantiles import exact_percentiles
-from salelift.session import reuse
+from salelift.session import broadcast_if_bounded, reuse
 
 #: Genre ids left out of the genre price report (a game still counts in its other genres).
 EXCLUDED_GENRES = ["51", "53", "55", "57"]
 
+#: Most dictionary entries broadcast to the genre rows.
+MAX_BROADCAST_TAGS = 1_000_000
+
 CATALOG_COLUMNS = ["id", "title", "url", "price", "discount", "popularity"]
 
 
@@ -25,13 +28,15 @@ def genre_rows(paid: DataFrame, tags: DataFrame, dictionary: DataFrame,
                excluded: list[str] = EXCLUDED_GENRES) -> DataFrame:
     """One row per (catalog row, named genre of its game): ``name`` and ``price``.
 
-    Ids are compared as trimmed text; excluded ids and ids without a name drop out.
+    Ids are compared as trimmed text; excluded ids and ids without a name drop out.  The
+    dictionary (one row per genre id, counted) is broadcast, so the rows never shuffle by
+    genre however many games one genre holds.
     """
     exploded = (paid.join(tags.select(F.col("app_id").alias("id"), "genres"), "id")
                 .select("price", F.explode("genres").alias("gid"))
                 .select("price", F.trim("gid").alias("gid"))
                 .filter(~F.col("gid").isin(excluded)))
-    names = dictionary.select(F.trim("id").alias("gid"), "name")
+    names = broadcast_if_bounded(dictionary.select(F.trim("id").alias("gid"), "name"), MAX_BROADCAST_TAGS)
     return exploded.join(names, "gid").select("name", "price")
 
 

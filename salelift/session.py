@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 #: Settings every job assumes: UTC dates, AQE for runtime re-planning (partition
 #: coalescing, skew-join splitting, broadcast conversion by measured size), and ANSI
@@ -54,3 +54,11 @@ def reuse(df):
             spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
         return df.checkpoint(eager=True)
     return df.cache()
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int):
+    """``df`` materialised once and marked for broadcast when it has at most ``max_rows``
+    rows (counted, not estimated).  A larger table comes back unmarked and joins by
+    shuffle, where AQE splits skewed keys."""
+    df = reuse(df)
+    return F.broadcast(df) if df.count() <= max_rows else df
