@@ -8,6 +8,7 @@ from salelift.operators import features as ops
 from salelift.operators import payloads
 from salelift.plans import sql_fragments as _q
 from salelift.plans.episodes import sale_episodes
+from salelift.session import reuse
 from salelift.sources.tables import read_table
 from salelift.sources.writers import write_parquet
 
@@ -73,7 +74,8 @@ def train_test_assignment(spark: SparkSession, data_dir: str, seed: int = 1339,
 
 def scaled_sale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model features divided by their training-row sample deviation, without centring."""
-    split = ops.with_split(sale_features(spark, data_dir))
+    # Read by the deviation aggregate and by the scaling pass: materialised once.
+    split = reuse(ops.with_split(sale_features(spark, data_dir)))
     return ops.scaled_features(split, ops.model_feature_columns(split))
 
 
