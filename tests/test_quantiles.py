@@ -3,6 +3,7 @@ awkward groups."""
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -23,11 +24,17 @@ def _rows(seed):
             x = 7.0 if g == "ties" else rng.choice([None, float(rng.randint(-5, 20)), rng.random() * 100, 7.0])
             rows.append((g, rng.randint(1, 2), x))
     rows.append(("nulls", 1, None))
+    # NaN sorts above every number in Spark; a group holding some must order them the same way.
+    rows += [("nan", 1, float("nan")), ("nan", 1, 1.0), ("nan", 1, 2.0), ("nan", 1, float("nan"))]
     return rows
 
 
 def _close(a, b):
-    return (a is None and b is None) or (a is not None and b is not None and abs(a - b) <= 1e-9 * max(1.0, abs(b)))
+    if a is None or b is None:
+        return a is None and b is None
+    if math.isnan(a) or math.isnan(b):
+        return math.isnan(a) and math.isnan(b)
+    return abs(a - b) <= 1e-9 * max(1.0, abs(b))
 
 
 @pytest.mark.parametrize("n_ranges,one_task", [(1, 0), (4, 0), (64, 0), (64, 10 ** 6)])
