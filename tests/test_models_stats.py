@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import random
 
 import numpy as np
@@ -81,7 +82,12 @@ def test_regression_metrics(spark):
     assert c.r2 is None and c.rmse is None
 
 
-def test_box_stats_match_numpy(spark):
+@pytest.mark.parametrize("ranged", [False, True])
+def test_box_stats_match_numpy(spark, monkeypatch, ranged):
+    if ranged:
+        # Force the value-range method that wide groups take.
+        monkeypatch.setattr(profiling, "exact_percentiles",
+                            functools.partial(profiling.exact_percentiles, max_distinct_in_one_task=0, n_ranges=4))
     rng = random.Random(5)
     vals = [float(rng.choice([1, 2, 3, 5, 8, 13, 200])) for _ in range(41)]
     df = spark.createDataFrame([(1, v) for v in vals], "cohort int, players double")
