@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import base64
 import os
-from itertools import chain
 
 import regex
 import tiktoken
@@ -26,8 +25,6 @@ PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 1_024
-#: Distinct pre-tokens whose ids a task remembers before it starts afresh.
-REMEMBERED_PIECES = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,18 +37,8 @@ class Codec:
     """Turns text into token ids and ids back into bytes."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.split = regex.compile(PRETOKENS).findall
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens={})
+        self.encode = tiktoken.Encoding("ranks", pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.known: dict[str, list[int]] = {}
-
-    def encode(self, text: str) -> list[int]:
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
-        known, pieces = self.known, self.split(text)
-        for piece in set(pieces).difference(known):
-            known[piece] = self.encoding._encode_single_piece(piece)
-        return list(chain.from_iterable([known[piece] for piece in pieces]))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join([self.tokens[i] for i in ids])

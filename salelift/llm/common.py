@@ -46,11 +46,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def map_rows(df: DataFrame, prepare: Callable[[], Callable], schema: str) -> DataFrame:
-    """Apply a Python function to each row's values; it yields any number of output tuples.
+def map_slices(df: DataFrame, prepare: Callable[[], Callable], schema: str) -> DataFrame:
+    """Apply a Python function to small slices of rows: it gets a list of values for each column and yields output tuples.
 
-    ``prepare`` runs once in each task and returns that function. Rows go through in
-    small slices, so memory follows the longest texts and not the batch.
+    ``prepare`` runs once in each task and returns that function. Output leaves slice by
+    slice, so memory follows the longest texts and not the batch.
     """
     arrow = to_arrow_schema(T.StructType.fromDDL(schema))
 
@@ -58,10 +58,22 @@ def map_rows(df: DataFrame, prepare: Callable[[], Callable], schema: str) -> Dat
         function = prepare()
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_PER_SLICE):
-                part = batch.slice(start, ROWS_PER_SLICE)
-                rows = [out for values in zip(*(c.to_pylist() for c in part.columns)) for out in function(*values)]
+                rows = list(function(*(c.to_pylist() for c in batch.slice(start, ROWS_PER_SLICE).columns)))
                 if rows:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(values, type=field.type) for values, field in zip(zip(*rows), arrow)], schema=arrow)
 
     return df.mapInArrow(run, schema)
+
+
+def map_rows(df: DataFrame, prepare: Callable[[], Callable], schema: str) -> DataFrame:
+    """Apply a Python function to each row's values; it yields any number of output tuples.
+
+    ``prepare`` runs once in each task and returns that function.
+    """
+
+    def prepare_slices():
+        function = prepare()
+        return lambda *columns: (out for values in zip(*columns) for out in function(*values))
+
+    return map_slices(df, prepare_slices, schema)

@@ -44,20 +44,23 @@ def measures(docs: DataFrame) -> DataFrame:
     counted = docs.select(
         "key", "doc_id", words(F.col("text")).alias("words"), lines.alias("lines"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"))
-    window = F.transform(F.sequence(F.lit(0), F.size("words") - 3), lambda i: F.struct(
-        F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)).alias("hash"), i.alias("place")))
-    windows = counted.select(
+    hashes = F.transform(F.sequence(F.lit(0), F.size("words") - 3), lambda i: F.xxhash64(
+        F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)))
+    hashed = counted.select(
         "key", "doc_id", "n_symbols", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.when(F.size("words") > 3, F.sort_array(window)).otherwise(F.array()).alias("windows"))
+        F.when(F.size("words") > 3, hashes).alias("hashes"))
+    places = F.transform("hashes", lambda window, i: F.struct(window.alias("hash"), i.alias("place")))
+    repeats = F.size(F.array_distinct("hashes")) < F.size("hashes")
+    windows = hashed.withColumn("windows", F.when(repeats, F.sort_array(places))).drop("hashes")
     following = F.slice("windows", F.lit(2), F.greatest(F.size("windows") - 1, F.lit(0)))
     equal = F.filter(F.zip_with("windows", following, lambda a, b: F.when(a["hash"] == b["hash"], F.array(a["place"], b["place"]))),
                      lambda places: places.isNotNull())
     covered = F.aggregate(F.array_sort(F.array_distinct(F.flatten(equal))), F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last")),
                           lambda seen, at: F.struct((seen["n"] + F.least(F.lit(3), at - seen["last"])).alias("n"), at.alias("last")),
                           lambda seen: seen["n"].cast("long"))
-    return (windows.withColumn("n_repeat_words", covered).drop("windows")
+    return (windows.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0))).drop("windows")
             .withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))))
 
 
@@ -93,6 +96,18 @@ def judge(docs: DataFrame) -> DataFrame:
         F.col("n_words") - F.coalesce("lost_words", F.lit(0)) >= LEAST_KEPT * F.col("n_words")))
 
 
+def cleaned(docs: DataFrame) -> DataFrame:
+    """The kept rows of ``docs`` without their recurring lines; n_chars follows, other columns stay as they are."""
+    keyed = docs.withColumn("_text", F.coalesce("text", F.lit(""))).withColumn("_key", row_key("doc_id", "_text"))
+    # Stored first: a filter on the verdict would otherwise repeat all measures in its condition.
+    verdicts = written(judge(docs).select(F.col("key").alias("_key"), F.col("frequent").alias("_frequent"), "kept"), "verdicts")
+    verdicts = verdicts.where("kept").dropDuplicates(["_key"]).drop("kept")
+    rest = F.array_join(F.filter(F.split("_text", "\n"), lambda line: ~F.array_contains("_frequent", line_hash(line))), "\n")
+    changed = F.size("_frequent") > 0
+    return (keyed.join(verdicts, "_key").withColumn("text", F.when(changed, rest).otherwise(F.col("text")))
+            .withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
     return judge(read(spark, data_dir, "documents")).select(
