@@ -19,9 +19,14 @@ def parse_count(text) -> Column:
     return whole_number(F.regexp_replace(_col(text), ",", ""))
 
 
+def plain_number(text) -> Column:
+    """Text read as a decimal number; null for anything else, also where a cast would take it ('5d', 'nan')."""
+    return F.when(_col(text).rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"), _col(text).try_cast("double"))
+
+
 def parse_price(text) -> Column:
     """A price without its leading currency symbol, e.g. '$9.99' -> 9.99; 'Free' -> null."""
-    return F.regexp_replace(_col(text), r"^\s*\p{Sc}\s*", "").try_cast("double")
+    return plain_number(F.regexp_replace(_col(text), r"^\s*\p{Sc}\s*", ""))
 
 
 def clean_text(text) -> Column:

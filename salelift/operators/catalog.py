@@ -25,16 +25,16 @@ def genre_rows(paid: DataFrame, tags: DataFrame, dictionary: DataFrame,
                excluded: list[str] = EXCLUDED_GENRES) -> DataFrame:
     """One row per (catalog row, named genre of its game): ``name`` and ``price``.
 
-    Ids are compared as trimmed text; excluded ids and ids without a name drop out.  The
+    Ids are compared as trimmed text; a genre listed twice
+    counts once; excluded ids and ids without a name drop out.  The
     dictionary join is left to AQE, which broadcasts the dictionary at its measured size
     (the genre rows are then read where they were written, never grouped by genre) or,
     for a very large dictionary, splits a skewed genre's partition of the sort-merge join.
     """
     exploded = (paid.join(tags.select(F.col("app_id").alias("id"), "genres"), "id")
-                .select("price", F.explode("genres").alias("gid"))
-                .select("price", F.trim("gid").alias("gid"))
+                .select("price", F.explode(F.array_distinct(F.transform("genres", lambda genre: F.trim(genre)))).alias("gid"))
                 .filter(~F.col("gid").isin(excluded)))
-    names = dictionary.select(F.trim("id").alias("gid"), "name")
+    names = dictionary.filter(F.col("name").isNotNull()).groupBy(F.trim("id").alias("gid")).agg(F.min("name").alias("name"))
     return exploded.join(names, "gid").select("name", "price")
 
 

@@ -132,14 +132,16 @@ def sale_rows(episodes: DataFrame, tags: DataFrame) -> DataFrame:
     return sales_table(episodes, with_uid=False).join(tagged_games(tags).select("app_id"), "app_id", "left_semi")
 
 
-def sale_features(episodes: DataFrame, tags: DataFrame) -> DataFrame:
+def sale_features(episodes: DataFrame, tags: DataFrame, with_uid: bool = True) -> DataFrame:
     """The analysis table: sales of games having both genres and categories, with one
-    0/1 column per genre and category occurring among those games."""
-    sales = reuse(sales_table(episodes))
+    0/1 column per genre and category occurring among those games.  Models do without the
+    table-wide number ``uid``, which takes passes of its own."""
+    sales = reuse(sales_table(episodes, with_uid))
     tagged = tagged_games(tags)
     present = tagged.join(sales.select("app_id").distinct(), "app_id", "left_semi")
     indicators = multi_hot(present)
-    return sales.join(indicators, "app_id").select(*FEATURE_BASE, *[c for c in indicators.columns if c != "app_id"])
+    base = FEATURE_BASE if with_uid else FEATURE_BASE[1:]
+    return sales.join(indicators, "app_id").select(*base, *[f"`{c}`" for c in indicators.columns if c != "app_id"])
 
 
 def tag_columns(features: DataFrame) -> list[str]:

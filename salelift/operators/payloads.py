@@ -9,13 +9,23 @@ by copies, and counts of fetches count distinct fetch ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from salelift.sources.schemas import APP_DETAIL_PAYLOAD, REVIEW_SUMMARY_PAYLOAD
 
 STATUS_ORDER = ["retry", "failed", "incomplete", "unreleased", "accepted"]
 
 
+def only_document(body: str, schema: DataType) -> Column:
+    """A body parsed as exactly one JSON document; null if it is none, more than one, or followed by other text.
+
+    The parser stops after the first document, so the body is read as the inside of a list.
+    """
+    documents = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), ArrayType(schema), {"allowSingleQuotes": "false"})
+    return F.when(F.size(documents) == 1, documents[0])
+
+
 def parse_app_details(details: DataFrame) -> DataFrame:
     """One row per stored fetch with its parsed entry and a ``status``.
 
@@ -23,7 +33,7 @@ def parse_app_details(details: DataFrame) -> DataFrame:
     true), incomplete (no genres list), unreleased (coming soon), accepted.  ``keyed``
     tells whether the document's single top-level key is the game's id.
     """
-    doc = F.from_json("body", APP_DETAIL_PAYLOAD)
+    doc = only_document("body", APP_DETAIL_PAYLOAD)
     parsed = (details.select("fetch_id", "app_id", "fetched_at", F.col("body").isNull().alias("_null"),
                              doc.alias("_doc"))
               .select("fetch_id", "app_id", "fetched_at", "_null",
@@ -102,7 +112,7 @@ def parse_review_summaries(summaries: DataFrame) -> DataFrame:
     Status (first match): retry (HTTP 429 or null body), failed (other HTTP status,
     invalid JSON, success not 1, or no query_summary object), accepted.
     """
-    doc = F.from_json("body", REVIEW_SUMMARY_PAYLOAD)
+    doc = only_document("body", REVIEW_SUMMARY_PAYLOAD)
     parsed = summaries.select("fetch_id", "app_id", "cutoff_date", "fetched_at", "http_status",
                               F.col("body").isNull().alias("_null"), doc.alias("doc"))
     parsed = parsed.withColumn("valid", F.col("doc").isNotNull())

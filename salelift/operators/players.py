@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, functions as F
 from salelift.functions import parse_count, whole_number
 
 # One field: a quoted field with doubled quotes inside, or an unquoted field that does
-# not start with a quote.
-_FIELD = r'"(?:[^"]|"")*"|(?:[^,"][^,]*)?'
-_RECORD = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
+# not start with a quote.  Repeats are possessive: a long line takes no more stack than a short one.
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?:[^,"][^,]*+)?'
+_RECORD = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
 _FIELDS = rf',({_FIELD})'
 
 #: Header field names of the player-count file.

@@ -80,18 +80,13 @@ def describe_by(df: DataFrame, group: str, cols: list[str]) -> DataFrame:
                  F.max("value").alias("max")))
 
 
-#: Most (group, column) limit rows sent whole to every task in the whisker pass.
-MAX_BROADCAST_LIMITS = 1_000_000
-
-
 def box_stats(df: DataFrame, group: str, cols: list[str]) -> DataFrame:
     """Box-plot numbers per (group, column): exact quartiles, 1.5 IQR whiskers, outlier count.
 
     Quartiles interpolate linearly at p*(n-1) and come from :func:`exact_percentiles`, so
-    no (group, column) is gathered into one task.  The per-group limits (one row per
-    (group, column), counted) are broadcast to the values for the whisker pass, so the
-    values never shuffle by group; past ``MAX_BROADCAST_LIMITS`` rows they join by shuffle,
-    where AQE splits a skewed group.
+    no (group, column) is gathered into one task.  The per-group limits join the values for
+    the whisker pass as AQE finds best: sent whole at their measured size, or by a shuffle
+    that splits a skewed group.
     """
     # Read by the quartile passes and again by the whisker pass: materialised once.
     v = reuse(long_values(df, group, cols).filter(F.col("value").isNotNull()))
@@ -100,8 +95,6 @@ def box_stats(df: DataFrame, group: str, cols: list[str]) -> DataFrame:
     q = reuse(q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")))
               .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))))
     limits = q.select(group, "column", "_lo", "_hi")
-    if q.count() <= MAX_BROADCAST_LIMITS:
-        limits = F.broadcast(limits)
     whisk = (v.join(limits, [group, "column"])
              .groupBy(group, "column")
              .agg(F.min(F.when(F.col("value") >= F.col("_lo"), F.col("value"))).alias("lower_whisker"),

@@ -14,12 +14,6 @@ single, unspillable task.  Here the same numbers come from ordinary shuffles:
 The ranges only balance the work; the result is exact whatever the sketch returns.
 Percentiles interpolate linearly at position p * (n - 1) among the sorted values, as
 ``percentile`` does.
-
-The ranged form costs several shuffles, so it is used only when it is needed: one
-distributed pass estimates the number of distinct values of the widest group (HyperLogLog,
-5% relative error: a memory guard, not a result), and when that stays within
-``max_distinct_in_one_task`` the built-in ``percentile`` (whose memory follows distinct
-values, not rows) gives the same numbers in one aggregate.
 """
 
 from __future__ import annotations
@@ -29,41 +23,32 @@ from pyspark.sql import DataFrame, Window, functions as F
 _G = "_g"
 
 
+#: Copies of each group's cut points, one for each share of its rows, so that a hot group
+#: meets them in many tasks.
+SHARES = 32
+
+
 def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
-                      n_ranges: int = 64, accuracy: int = 1000,
-                      max_distinct_in_one_task: int = 1_000_000) -> DataFrame:
+                      n_ranges: int = 64, accuracy: int = 1000) -> DataFrame:
     """One row per group of ``keys`` having a non-null ``value``: a double column per entry
     of ``probs`` (name -> p)."""
     names, ps = list(probs), [float(p) for p in probs.values()]
     v = df.select(F.struct(*keys).alias(_G), F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    widest, n_groups = (v.groupBy(_G).agg(F.approx_count_distinct("_v", 0.05).alias("_d"))
-                        .agg(F.max("_d"), F.count(F.lit(1))).first())
-    if widest is None or widest <= max_distinct_in_one_task:
-        out = v.groupBy(_G).agg(*[F.percentile("_v", p).alias(n) for n, p in zip(names, ps)])
-    else:
-        out = _ranged_percentiles(v, names, ps, n_ranges, accuracy, n_groups)
+    out = _ranged_percentiles(v, names, ps, n_ranges, accuracy)
     return out.select(*[F.col(f"{_G}.{k}").alias(k) for k in keys], *names)
 
 
-#: Most cut points (groups x ranges) sent whole to every task; beyond it the cut points join
-#: by shuffle, where AQE splits a skewed group.
-MAX_BROADCAST_CUTS = 2_000_000
-
-
-def _ranged_percentiles(v: DataFrame, names: list[str], ps: list[float], n_ranges: int,
-                        accuracy: int, n_groups: int) -> DataFrame:
-    if n_ranges > 1:
-        cuts = [i / n_ranges for i in range(1, n_ranges)]
-        bounds = v.groupBy(_G).agg(F.percentile_approx("_v", cuts, accuracy).alias("_b"))
-        if n_groups * n_ranges <= MAX_BROADCAST_CUTS:
-            # Counted above, so the rows never shuffle by group and a hot group stays spread.
-            bounds = F.broadcast(bounds)
-        # A value's range is the number of cut points strictly below it: monotone in the
-        # value, so the ranges of a group are ordered like its values.
-        ranged = v.join(bounds, _G).select(_G, F.size(F.filter("_b", lambda b: b < F.col("_v"))).alias("_r"), "_v")
-    else:
-        ranged = v.select(_G, F.lit(0).alias("_r"), "_v")
-    counts = ranged.groupBy(_G, "_r", "_v").agg(F.count(F.lit(1)).alias("_c"))
+def _ranged_percentiles(v: DataFrame, names: list[str], ps: list[float], n_ranges: int, accuracy: int) -> DataFrame:
+    cuts = [i / n_ranges for i in range(1, n_ranges)] or [0.5]
+    bounds = (v.groupBy(_G).agg(F.percentile_approx("_v", cuts, accuracy).alias("_b"))
+              .withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))))
+    # Equal values are counted first, so that a value that fills a group is one row per task.
+    # A value's range is the number of cut points strictly below it: monotone in the value,
+    # so the ranges of a group are ordered like its values.
+    ranged = (v.groupBy(_G, "_v").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_share", F.pmod(F.xxhash64("_v"), F.lit(SHARES)).cast("int")).join(bounds, [_G, "_share"])
+              .select(_G, F.size(F.filter("_b", lambda b: b < F.col("_v"))).alias("_r"), "_v", "_n"))
+    counts = ranged.withColumnRenamed("_n", "_c")
 
     totals = counts.groupBy(_G, "_r").agg(F.sum("_c").alias("_rc"))
     before = F.coalesce(F.sum("_rc").over(Window.partitionBy(_G).orderBy("_r")

@@ -8,6 +8,8 @@ per-day counts - bounded by the number of days - are windowed per game.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from salelift.functions import midnight_utc, utc_day
@@ -73,7 +75,8 @@ def snapshot_at(reviews: DataFrame, cutoff: str = "2018-07-01 00:00:00") -> Data
     cutoff (all later, or all their rows superseded by versions under another game) get
     zeros.
     """
-    at = F.col("created_at") <= F.to_timestamp(F.lit(cutoff))
+    instant = dt.datetime.fromisoformat(cutoff).replace(tzinfo=dt.timezone.utc)
+    at = F.unix_micros("created_at") <= round(instant.timestamp() * 1_000_000)
     totals = (counted_reviews(reviews).groupBy("app_id")
               .agg(F.count_if(at).alias("t"), F.count_if(at & F.col("voted_up")).alias("p")))
     games = reviews.select("app_id").filter(F.col("app_id").isNotNull()).distinct()

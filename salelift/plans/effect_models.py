@@ -15,7 +15,7 @@ LABELS = ["effect_min", "effect_plus"]
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reuse(fops.with_split(sale_features(spark, data_dir)))
+    return reuse(fops.with_split(sale_features(spark, data_dir, with_uid=False)))
 
 
 def _counts(split: DataFrame, label: str) -> DataFrame:

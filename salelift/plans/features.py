@@ -17,9 +17,9 @@ def game_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.app_tags(payloads.parse_app_details(read_table(spark, data_dir, "app_details")))
 
 
-def sale_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def sale_features(spark: SparkSession, data_dir: str, with_uid: bool = True) -> DataFrame:
     """One row per real sale with start-of-sale features, effects and tag indicator columns."""
-    return ops.sale_features(sale_episodes(spark, data_dir), game_tags(spark, data_dir))
+    return ops.sale_features(sale_episodes(spark, data_dir), game_tags(spark, data_dir), with_uid)
 
 
 def write_sale_features(spark: SparkSession, data_dir: str, out_dir: str) -> None:
@@ -75,7 +75,7 @@ def train_test_assignment(spark: SparkSession, data_dir: str, seed: int = 1339,
 def scaled_sale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model features divided by their training-row sample deviation, without centring."""
     # Read by the deviation aggregate and by the scaling pass: materialised once.
-    split = reuse(ops.with_split(sale_features(spark, data_dir)))
+    split = reuse(ops.with_split(sale_features(spark, data_dir, with_uid=False)))
     return ops.scaled_features(split, ops.model_feature_columns(split))
 
 

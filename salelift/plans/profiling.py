@@ -12,19 +12,24 @@ from salelift.operators import profiling as ops
 from salelift.operators import reconcile
 from salelift.plans import sql_fragments as _q
 from salelift.sources.schemas import TABLES
-from salelift.sources.tables import read_table
+from salelift.sources.tables import read_table, table_path
 
 INPUT_TABLES = list(TABLES)
 
 
+def _own_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with the columns its files have, which a profile must show, not those declared for it."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def table_shapes(spark: SparkSession, data_dir: str, tables: list[str] = INPUT_TABLES) -> DataFrame:
     """Row and column counts of every input table."""
-    return reduce(DataFrame.unionByName, [ops.table_shape(read_table(spark, data_dir, t), t) for t in tables])
+    return reduce(DataFrame.unionByName, [ops.table_shape(_own_columns(spark, data_dir, t), t) for t in tables])
 
 
 def null_audit(spark: SparkSession, data_dir: str, tables: list[str] = INPUT_TABLES) -> DataFrame:
     """Nulls per column of every input table, plus rows that dropping incomplete rows would lose."""
-    return reduce(DataFrame.unionByName, [ops.null_audit(read_table(spark, data_dir, t), t) for t in tables])
+    return reduce(DataFrame.unionByName, [ops.null_audit(_own_columns(spark, data_dir, t), t) for t in tables])
 
 
 def _catalog_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from salelift.functions.text import plain_number
 from salelift.operators import reviews as ops
 from salelift.operators.prices import price_changes
 from salelift.session import reuse
@@ -30,7 +31,7 @@ def changes_with_review_totals(history: DataFrame, reviews: DataFrame) -> DataFr
     as the new price in percent of the old.
     """
     changes = price_changes(history).select(
-        "app_id", "date", F.col("owners").try_cast("double").alias("owners"), "price", "price_change_to",
+        "app_id", "date", plain_number("owners").alias("owners"), "price", "price_change_to",
         F.col("price_ratio_pct").alias("discount"))
     return ops.as_of_totals(changes, ops.cutoff_day_snapshots(reviews))
 
@@ -47,28 +48,20 @@ def write_changes_with_reviews(spark: SparkSession, data_dir: str, out_dir: str)
 
 
 def approx_reviewers_per_game(spark: SparkSession, data_dir: str, rsd: float = 0.01,
-                              exact_below: int = 200, broadcast_limit: int = 2_000_000) -> DataFrame:
+                              exact_below: int = 200) -> DataFrame:
     """Rows and (approximately) distinct reviewers per game, for very large logs.
 
     One aggregate per game merges HyperLogLog++ sketches (rsd 1%), so a game with a huge
     share of the log never gathers its authors in one task.  Games whose estimate is
-    under ``exact_below`` get an exact count instead: their ids (one per game, counted
-    first) are broadcast to filter the log without shuffling it by game; beyond
-    ``broadcast_limit`` such games the exact count runs over every game as a two-level
-    distinct count, whose shuffle is keyed by (game, author) and so stays balanced.
+    under ``exact_below`` get an exact count of distinct (game, author) pairs instead.
     """
     reviews = read_table(spark, data_dir, "game_reviews").select("app_id", "author_id")
     est = reuse(reviews.groupBy("app_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.approx_count_distinct("author_id", rsd).alias("approx")))
     small = est.filter(F.col("approx") < exact_below).select("app_id")
-    if small.count() <= broadcast_limit:
-        candidates = reviews.join(F.broadcast(small), "app_id", "left_semi")
-    else:
-        candidates = reviews
-    exact = (candidates.select("app_id", "author_id").distinct()
+    exact = (reviews.join(small, "app_id", "left_semi").distinct()
              .groupBy("app_id").agg(F.count("author_id").cast("bigint").alias("exact")))
-    exact = exact.join(small, "app_id", "left_semi")
     return (est.join(exact, "app_id", "left")
             .select("app_id", "n_rows", F.coalesce("exact", "approx").cast("bigint").alias("approx_reviewers")))
 

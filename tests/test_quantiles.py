@@ -1,4 +1,4 @@
-"""Exact percentiles, by value ranges or in one aggregate, agree with Spark's percentile on
+"""Exact percentiles, by value ranges, agree with Spark's percentile on
 awkward groups."""
 
 from __future__ import annotations
@@ -37,11 +37,10 @@ def _close(a, b):
     return abs(a - b) <= 1e-9 * max(1.0, abs(b))
 
 
-@pytest.mark.parametrize("n_ranges,one_task", [(1, 0), (4, 0), (64, 0), (64, 10 ** 6)])
-def test_matches_spark_percentile(spark, n_ranges, one_task):
+@pytest.mark.parametrize("n_ranges", [1, 4, 64])
+def test_matches_spark_percentile(spark, n_ranges):
     df = spark.createDataFrame(_rows(n_ranges), "g string, k int, x double")
-    mine = {(r.g, r.k): r for r in exact_percentiles(df, ["g", "k"], "x", PROBS, n_ranges=n_ranges,
-                                                     max_distinct_in_one_task=one_task).collect()}
+    mine = {(r.g, r.k): r for r in exact_percentiles(df, ["g", "k"], "x", PROBS, n_ranges=n_ranges).collect()}
     ref = {(r.g, r.k): r for r in df.filter(F.col("x").isNotNull()).groupBy("g", "k")
            .agg(*[F.percentile("x", p).alias(n) for n, p in PROBS.items()]).collect()}
     assert mine.keys() == ref.keys()
