@@ -12,11 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salelift.llm.common import read, written
+from salelift.llm.common import ROWS_PER_SLICE, read, written
 
 #: Target weights of the languages.
 TARGETS = {"en": 0.55, "fr": 0.17, "de": 0.17, "es": 0.11}
@@ -24,33 +25,42 @@ TARGETS = {"en": 0.55, "fr": 0.17, "de": 0.17, "es": 0.11}
 TRAINING_TEXTS, FEATURES = 8_000, 1_024
 #: Rounds of fitting rates at most; they end when no domain's share misses its target, or still moves, by more than this.
 ROUNDS, CLOSE_ENOUGH = 20, 1e-4
-#: Word features that a task remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
 
 
-class Features:
-    """Word count and hashed word frequencies of texts."""
+def word_features(words: pa.Array) -> np.ndarray:
+    """A number below FEATURES for each word, from its first eight bytes; -1 for empty words."""
+    starts = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
+    letters = np.zeros(starts[-1] + 8, np.uint8)
+    letters[:starts[-1]] = np.frombuffer(words.buffers()[2] or b"", np.uint8)[:starts[-1]]
+    beginnings = np.ndarray(len(letters) - 7, "<u8", letters, strides=(1,))[starts[:-1]]  # eight bytes from any position on
+    lengths = np.diff(starts)
+    beginnings &= np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)[np.minimum(lengths, 8)]
+    mixed = (beginnings ^ (beginnings >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
+    return np.where(lengths > 0, (mixed >> np.uint64(40)).astype(np.int64) % FEATURES, -1)
 
-    def __init__(self):
-        self.known: dict[bytes, int] = {}
 
-    def of(self, text: str | None) -> tuple[int, np.ndarray]:
-        words = (text or "").encode().lower().split()
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        for word in set(words).difference(self.known):
-            self.known[word] = xxhash.xxh32_intdigest(word) % FEATURES
-        counts = np.bincount(np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words)), minlength=FEATURES)
-        return len(words), np.sqrt(counts / max(1, len(words)))
+def describe(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word count of each text and the square roots of its hashed word frequencies."""
+    words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    text = np.repeat(np.arange(len(texts)), pc.list_value_length(words))
+    feature = word_features(words.flatten())
+    held = feature >= 0  # space at the ends of a text leaves empty words
+    counts = np.bincount(text[held] * FEATURES + feature[held], minlength=len(texts) * FEATURES).reshape(-1, FEATURES)
+    totals = counts.sum(axis=1)
+    return totals, np.sqrt(counts / np.maximum(1, totals)[:, None])
 
 
-def fit_classifier(features: np.ndarray, domains: np.ndarray, n_domains: int, rounds: int = 300) -> np.ndarray:
-    """Weights (features and intercept by domain) of a softmax regression, by accelerated gradient descent."""
+def fit_classifier(features: np.ndarray, domains: np.ndarray, n_domains: int, rounds: int = 40) -> np.ndarray:
+    """Weights (features and intercept by domain) of a softmax regression.
+
+    Each accelerated step is scaled by the inverse of a fixed bound on the curvature, so it never overshoots.
+    """
     rows = np.column_stack([features, np.ones(len(features))])
     wanted = np.eye(n_domains)[domains]
+    scale = np.linalg.inv(0.5 * rows.T @ rows / len(rows) + 1e-4 * np.eye(rows.shape[1]))
     weights = ahead = np.zeros((rows.shape[1], n_domains))
     for i in range(rounds):
-        step = ahead - (rows.T @ (softmax(rows @ ahead) - wanted) / len(rows) + 1e-4 * ahead)
+        step = ahead - scale @ (rows.T @ (softmax(rows @ ahead) - wanted) / len(rows) + 1e-4 * ahead)
         weights, ahead = step, step + i / (i + 3) * (step - weights)
     return weights
 
@@ -66,16 +76,16 @@ def membership(labelled: DataFrame, domains: list[str]) -> Column:
     Without labelled rows all domains have the same share.
     """
     number = {d: i for i, d in enumerate(domains)}
-    rows = [(f.of(r["text"])[1], number[r["domain"]]) for f in [Features()] for r in labelled.limit(2 * TRAINING_TEXTS).toLocalIterator()]
+    rows = [(describe(pa.array([r["text"]], pa.string()))[1][0], number[r["domain"]])
+            for r in labelled.limit(2 * TRAINING_TEXTS).toLocalIterator()]
     weights = fit_classifier(np.array([x for x, _ in rows]), np.array([d for _, d in rows]), len(domains)) if rows else np.zeros((FEATURES + 1, len(domains)))
 
     @F.pandas_udf("words bigint, shares array<double>")
     def shares(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        features = Features()
         for batch in texts:
-            described = [features.of(t) for t in batch]
-            scores = [softmax(x @ weights[:-1] + weights[-1]).tolist() for _, x in described]
-            yield pd.DataFrame({"words": [n for n, _ in described], "shares": scores})
+            for start in range(0, max(1, len(batch)), ROWS_PER_SLICE):
+                words, features = describe(pa.array(batch.iloc[start:start + ROWS_PER_SLICE], pa.string()))
+                yield pd.DataFrame({"words": words, "shares": softmax(features @ weights[:-1] + weights[-1]).tolist()})
 
     return shares("text")
 
