@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from salelift.sources import files, writers
 from salelift.sources.schemas import PRICE_CHANGES
-from conftest import rows_of
+from tables import rows_of
 
 
 def test_csv_round_trip_with_quotes_and_arrays(spark, scratch):

@@ -8,7 +8,7 @@ import pytest
 
 from salelift.operators import pages
 from salelift.sources.schemas import STORE_PAGES
-from conftest import dataset_dir
+from tables import dataset_dir
 
 LISTING = """<html><body><table class="nav"><tr><td>x</td></tr></table>
 <table class="app-table wide"><thead><tr><th>#</th><th>Game</th><th>Price</th><th>Discount</th><th>Popularity</th></tr></thead>

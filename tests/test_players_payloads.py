@@ -10,7 +10,7 @@ import pytest
 
 from salelift.operators import payloads, players
 from salelift.sources.schemas import APP_DETAILS, REVIEW_SUMMARIES
-from conftest import dataset_dir
+from tables import dataset_dir
 
 # Invented player-count lines covering quoting, separators, blanks, a header and bad field counts.
 LINES = [
