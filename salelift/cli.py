@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import argparse
 
-from salelift.plans import catalog, effect_models, episodes, features, pages, players, prices, profiling, reviews, tags
+from salelift.plans import catalog, effect_models, episodes, features, pages, players, prices, profiling, reviews, sales, tags
 from salelift.session import build_session
 from salelift.streaming import jobs as streams
 
@@ -69,11 +69,16 @@ JOBS = {
     "player_forest_by_cohort": players.player_forest_by_cohort,
     "player_model_report": players.player_model_report,
     "top_player_predictions": players.top_player_predictions,
+    "top_player_multi_predictions": players.top_player_multi_predictions,
+    "estimated_player_counts": players.estimated_player_counts,
     "review_totals_cross_check": players.review_totals_cross_check,
     "catalog_extraction": pages.catalog_extraction,
     "price_log_extraction": pages.price_log_extraction,
     "sale_log_extraction": pages.sale_log_extraction,
     "page_app_ids": pages.page_app_ids,
+    "catalog_recrawl_diff": pages.catalog_recrawl_diff,
+    "sale_lift_vs_store": sales.sale_lift_vs_store,
+    "named_sale_report": sales.named_sale_report,
     "duplicate_pages": pages.duplicate_pages,
     "table_shapes": profiling.table_shapes,
     "null_audit": profiling.null_audit,

@@ -29,15 +29,17 @@ def assign_cohort(year, low: int = FIRST_COHORT, high: int = LAST_COHORT):
     return F.when(y.isNotNull(), F.greatest(F.lit(low), F.least(y, F.lit(high))))
 
 
-def joined_players(years: DataFrame, snapshot: DataFrame, counts: DataFrame) -> DataFrame:
-    """Inner join of release years (non-null), 2018 review totals (no zero field) and player
-    counts on app_id; a game counted twice gives two rows."""
-    yrs = years.filter(F.col("year").isNotNull())
+def reviewed_games(years: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Games with a release year and 2018 review totals, none of them zero or null."""
     snap = snapshot.filter((F.col("total_reviews") != 0) & (F.col("total_positive") != 0)
                            & (F.col("total_negative") != 0) & (F.col("review_score") != 0))
-    return (yrs.join(snap.select("app_id", "review_score", "total_positive", "total_negative", "total_reviews"),
-                     "app_id")
-            .join(counts.select("app_id", "players"), "app_id"))
+    return years.filter(F.col("year").isNotNull()).join(
+        snap.select("app_id", "review_score", "total_positive", "total_negative", "total_reviews"), "app_id")
+
+
+def joined_players(years: DataFrame, snapshot: DataFrame, counts: DataFrame) -> DataFrame:
+    """Reviewed games joined to player counts on app_id; a game counted twice gives two rows."""
+    return reviewed_games(years, snapshot).join(counts.select("app_id", "players"), "app_id")
 
 
 def with_cohorts(joined: DataFrame) -> DataFrame:

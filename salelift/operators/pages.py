@@ -49,9 +49,11 @@ def _first_href(row_html: Column) -> Column:
     return F.when(quoted != "", quoted).when(single != "", single)
 
 
-def extract_catalog(pages: DataFrame) -> DataFrame:
+def extract_catalog(pages: DataFrame, free_price: float | None = None) -> DataFrame:
     """Catalog rows from the first app-table of each listing page.
 
+    A game priced "Free" gets ``free_price``.
+
     Columns: page_id, position (kept rows from 1), id, title, url, price, discount,
     popularity.  Rows with fewer than five cells are skipped.
     """
@@ -66,7 +68,23 @@ def extract_catalog(pages: DataFrame) -> DataFrame:
                         cell_text(F.col("c")[3]).alias("discount"), cell_text(F.col("c")[4]).alias("popularity"),
                         cell_text(F.col("href")).alias("url"))
     return text.select("page_id", "position", id_after_app("url").alias("id"), "title", "url",
-                       parse_price("price_text").alias("price"), "discount", "popularity")
+                       F.when(F.lower("price_text") == "free", F.lit(free_price).cast("double")).otherwise(parse_price("price_text")).alias("price"),
+                       "discount", "popularity")
+
+
+def catalog_difference(old: DataFrame, new: DataFrame) -> DataFrame:
+    """id, status, old_price and new_price of every game listed in two catalogs of (id, price).
+
+    Several listings of a game count as one at the lowest price.  Only prices per id are
+    shuffled, reduced within each task first.
+    """
+    sides = old.select("id", F.lit(True).alias("old"), "price").unionByName(new.select("id", F.lit(False).alias("old"), "price"))
+    games = sides.where("id IS NOT NULL").groupBy("id").agg(
+        F.max("old").alias("in_old"), F.min("old").alias("only_old"),
+        F.min(F.when(F.col("old"), F.col("price"))).alias("old_price"), F.min(F.when(~F.col("old"), F.col("price"))).alias("new_price"))
+    status = (F.when(~F.col("in_old"), "added").when(F.col("only_old"), "removed")
+              .when(F.col("old_price").eqNullSafe(F.col("new_price")), "unchanged").otherwise("repriced"))
+    return games.select("id", status.alias("status"), "old_price", "new_price")
 
 
 def breakdown_sections(pages: DataFrame) -> DataFrame:

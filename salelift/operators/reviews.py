@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from salelift.functions import midnight_utc, utc_day
 
@@ -87,18 +87,30 @@ def snapshot_at(reviews: DataFrame, cutoff: str = "2018-07-01 00:00:00") -> Data
         _score(p, t).alias("review_score"))
 
 
+def first_cutoff_day() -> Column:
+    """The first date whose 00:00 UTC includes a review: its own day if created exactly then, else the next."""
+    created_day = utc_day("created_at")
+    return F.when(F.col("created_at") == midnight_utc(created_day), created_day).otherwise(F.date_add(created_day, 1))
+
+
+def reviews_until(reviews: DataFrame, days: DataFrame) -> DataFrame:
+    """Each row of ``days`` (app_id, date) with ``until``: how many of the game's reviews were created by 00:00 UTC of that day.
+
+    Reviews are counted per day first, then both sides meet in one running sum.
+    """
+    counts = reviews.groupBy("app_id", first_cutoff_day().alias("date")).agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("app_id").orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    both = counts.withColumn("asked", F.lit(False)).unionByName(days.select("app_id", "date", F.lit(0).cast("long").alias("n"), F.lit(True).alias("asked")))
+    return both.withColumn("until", F.sum("n").over(w)).where("asked").select("app_id", "date", "until")
+
+
 def cutoff_day_snapshots(reviews: DataFrame) -> DataFrame:
     """Cumulative totals keyed by the first date whose 00:00 UTC cutoff includes a review.
 
-    A review created exactly at midnight already counts for that date; any other review
-    counts from the next date on.  The as-of join below matches a change date to the
-    latest such key at or before it.
+    The as-of join below matches a change date to the latest such key at or before it.
     """
-    created_day = utc_day("created_at")
-    at_midnight = F.col("created_at") == midnight_utc(created_day)
-    cday = F.when(at_midnight, created_day).otherwise(F.date_add(created_day, 1))
     counts = (counted_reviews(reviews)
-              .groupBy("app_id", cday.alias("cutoff_day"))
+              .groupBy("app_id", first_cutoff_day().alias("cutoff_day"))
               .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("voted_up")).alias("n_pos")))
     return cumulate_daily(counts, "cutoff_day")
 

@@ -54,6 +54,12 @@ def page_app_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.page_app_ids(read_table(spark, data_dir, "store_pages"), read_table(spark, data_dir, "store_catalog"))
 
 
+def catalog_recrawl_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games added, removed, repriced and unchanged between the stored catalog and the later crawl."""
+    crawled = ops.extract_catalog(read_table(spark, data_dir, "store_pages"), free_price=0.0)
+    return ops.catalog_difference(read_table(spark, data_dir, "store_catalog"), crawled)
+
+
 def duplicate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member of each group of byte-identical pages, with its refetch URL."""
     return ops.duplicate_contents(read_table(spark, data_dir, "store_pages"))

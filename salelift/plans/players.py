@@ -16,7 +16,7 @@ from salelift.operators import cohorts as ops
 from salelift.operators.frames import top_per_group
 from salelift.operators import models
 from salelift.operators import payloads
-from salelift.operators.players import clean_player_counts
+from salelift.operators.players import clean_player_counts, latest_player_counts
 from salelift.operators.reviews import snapshot_at
 from salelift.operators.profiling import approx_quartiles, box_stats, describe_by
 from salelift.plans import sql_fragments as _q
@@ -112,12 +112,37 @@ def _multi_fit(split: DataFrame) -> DataFrame:
                                 min_rows=len(MULTI_FEATURES) + 1)
 
 
+def _multi_scored(split: DataFrame, fit: DataFrame) -> DataFrame:
+    """Test rows with the prediction of their cohort's multiple linear model; null without one."""
+    return (split.filter(~F.col("is_train")).join(F.broadcast(fit.drop("n")), "cohort", "left")
+            .withColumn("prediction", models.linear_prediction(MULTI_FEATURES)))
+
+
+def top_player_multi_predictions(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Per cohort, the ``k`` test games with the most players beside the multiple linear prediction."""
+    split = reuse(split_cohort_table(spark, data_dir))
+    ranked = top_per_group(_multi_scored(split, _multi_fit(split)), "cohort", [F.col("players").desc(), F.col("app_id").asc()], k)
+    return ranked.select("cohort", F.col("rank").cast("int").alias("rank"), "app_id", *MULTI_FEATURES, "players", "prediction")
+
+
+def estimated_player_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players of every released and reviewed game by its cohort's line on total reviews,
+    beside the leaked count where there is one."""
+    parsed = payloads.parse_app_details(read_table(spark, data_dir, "app_details"))
+    snapshot = payloads.review_snapshot(payloads.parse_review_summaries(read_table(spark, data_dir, "review_summaries")))
+    games = ops.reviewed_games(payloads.release_years(parsed), snapshot).withColumn("cohort", ops.assign_cohort("year"))
+    counted = latest_player_counts(read_table(spark, data_dir, "player_lines")).select("app_id", "players")
+    lines = _simple_lines(split_cohort_table(spark, data_dir))
+    return (games.join(counted, "app_id", "left").join(F.broadcast(lines), "cohort", "left")
+            .select("app_id", "cohort", "total_reviews", "players",
+                    (F.col("intercept") + F.col("slope") * F.col("total_reviews").cast("double")).alias("estimated_players")))
+
+
 def player_multi_linear_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares of players on review score and positive and negative totals per cohort."""
     split = reuse(split_cohort_table(spark, data_dir))
     fit = _multi_fit(split)
-    scored = (split.filter(~F.col("is_train")).join(F.broadcast(fit.drop("n")), "cohort", "left")
-              .withColumn("prediction", models.linear_prediction(MULTI_FEATURES)))
+    scored = _multi_scored(split, fit)
     metrics = models.regression_metrics(scored, "players", "prediction", len(MULTI_FEATURES), "cohort")
     weights = fit.select("cohort", *[F.col("weights")[i].alias(f"w_{f}") for i, f in enumerate(MULTI_FEATURES)],
                          "intercept")
@@ -171,9 +196,7 @@ def player_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = _split_counts(split)
     simple = models.regression_metrics(_linear_scored(split), "players", "prediction", 1, "cohort")
     fit = _multi_fit(split)
-    multi_scored = (split.filter(~F.col("is_train")).join(F.broadcast(fit.drop("n")), "cohort", "left")
-                    .withColumn("prediction", models.linear_prediction(MULTI_FEATURES)))
-    multi = models.regression_metrics(multi_scored, "players", "prediction", len(MULTI_FEATURES), "cohort")
+    multi = models.regression_metrics(_multi_scored(split, fit), "players", "prediction", len(MULTI_FEATURES), "cohort")
     cols = ["cohort", "model", "n_train", "n_test", "rmse", "mae", "r2", "adjusted_r2"]
     linear_rows = [counts.join(m, "cohort", "left").withColumn("model", F.lit(name)).select(*cols)
                    for name, m in (("linear", simple), ("multi_linear", multi))]
@@ -268,3 +291,15 @@ SELECT s.app_id, s.total_reviews AS service_total, CAST(l.t AS BIGINT) AS log_to
        CASE WHEN l.t <> 0 THEN CAST(l.p AS DOUBLE) / l.t END AS log_positive_share
 FROM snapshot_2018 s JOIN log l ON l.app_id = s.app_id
 """
+
+# Every released and reviewed game on its cohort's line.
+ESTIMATED_PLAYER_COUNTS_SQL = "WITH" + _q.COHORT_CTES + """
+SELECT y.app_id, CAST(greatest(2013, least(y.year, 2019)) AS INTEGER) AS cohort, s.total_reviews, p.players,
+       l.intercept + l.slope * s.total_reviews AS estimated_players
+FROM release_years y JOIN snapshot_2018 s ON s.app_id = y.app_id
+LEFT JOIN (SELECT app_id, arg_max(players, line_no) AS players FROM pl_records
+           WHERE app_id IS NOT NULL AND players IS NOT NULL GROUP BY app_id) p ON p.app_id = y.app_id
+LEFT JOIN player_lines_fit l ON l.cohort = greatest(2013, least(y.year, 2019))
+WHERE y.year IS NOT NULL AND s.total_reviews <> 0 AND s.total_positive <> 0 AND s.total_negative <> 0
+  AND s.review_score <> 0
+"""
