@@ -2,9 +2,10 @@
 
 Seeds are five-word shingles, of which each stretch of text keeps the one with the
 smallest hash.  A seed that several documents share links each of them to the first, so
-links grow with the copies and not with their pairs.  The links of two documents that lie
-in the same order and close together form a chain; a Fenwick tree finds the best one
-before each link.  Chains are then aligned word by word on the texts themselves.
+links grow with the copies and not with their pairs.  Two seeds in a row do the same, as
+seeds in common lines lead to documents that share nothing else.  The links of two
+documents that lie in the same order and close together form a chain; a Fenwick tree finds
+the best one before each link.  Chains are then aligned word by word on the texts themselves.
 """
 
 from __future__ import annotations
@@ -47,19 +48,19 @@ def shingles(hashes: np.ndarray) -> np.ndarray:
 
 
 def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest shingle of every stretch and its place; of repeated ones the first."""
+    """The smallest shingle of every stretch and its place, in the order of the text; of repeated ones the first."""
     mixed = shingles(hashes)
     if len(mixed) > STRETCH:
         windows = np.lib.stride_tricks.sliding_window_view(mixed, STRETCH)
         places = np.unique(np.arange(len(windows)) + windows.argmin(axis=1))
     else:
         places = np.array([mixed.argmin()] if len(mixed) else [], dtype=np.int64)
-    kept, first = np.unique(mixed[places], return_index=True)
-    return kept.view(np.int64), places[first].astype(np.int32)
+    places = places[np.sort(np.unique(mixed[places], return_index=True)[1])]
+    return mixed[places].view(np.int64), places.astype(np.int32)
 
 
 def document_seeds(docs: DataFrame) -> DataFrame:
-    """(seed, doc_id, place) for the seeds of every text; rows without an id have none."""
+    """(doc_id, seed, place, next_seed, next_place) for the seeds of every text; rows without an id have none."""
 
     def prepare():
         known = {}
@@ -73,13 +74,12 @@ def document_seeds(docs: DataFrame) -> DataFrame:
                     known[word] = xxhash.xxh64_intdigest(word)
                 hashes, places = seeds(np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words)))
                 if len(hashes):
-                    yield doc_id, hashes, places
+                    yield doc_id, hashes, places, hashes[1:], places[1:]
         return find
 
     found = map_slices(docs.where("doc_id is not null").select("doc_id", whole_text()), prepare,
-                       "doc_id bigint, seeds array<bigint>, places array<int>")
-    return (found.select("doc_id", F.explode(F.arrays_zip("seeds", "places")).alias("at"))
-            .select(F.col("at.seeds").alias("seed"), "doc_id", F.col("at.places").alias("place")))
+                       "doc_id bigint, seed array<bigint>, place array<int>, next_seed array<bigint>, next_place array<int>")
+    return found.select("doc_id", F.inline(F.arrays_zip("seed", "place", "next_seed", "next_place")))
 
 
 class FenwickMaximum:
@@ -184,23 +184,32 @@ def align(a: list[bytes], b: list[bytes], chain: list[tuple[int, int]]):
         passage, common = (i, i + length, j, j + length) if i is not None else None, shingled
 
 
+def links_to_first(places: DataFrame, key: list[str], ends: list[str]) -> DataFrame:
+    """(doc_id, other_id, link): links each row to the document of smallest id with the same key, where that stands first in it."""
+    firsts = (places.groupBy(key).agg(F.min(F.struct("doc_id", *ends)).alias("other"), F.max("doc_id").alias("most"))
+              .where("other.doc_id < most").drop("most"))
+    links = F.array(*(F.struct(F.col(end).alias("place"), F.col(f"other.{end}").alias("other_place")) for end in ends))
+    return (places.join(written(firsts, "first-places"), key).where("doc_id != other.doc_id")
+            .select("doc_id", F.col("other.doc_id").alias("other_id"), F.explode(links).alias("link")))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages of at least fifty words that a row of (doc_id, text) shares with a document of smaller id.
 
     Gives doc_id, first and last (words from 0, last excluded), other_id with its span, and
     ``similarity``, the share of five-word shingles in common (0.8 or more).  Documents
-    link to the first that holds a seed, so a passage in many documents is reported once
-    for each of them.  Letters A-Z compare as lower case.  Null and empty texts and rows
+    link to the first that holds a seed or two seeds in a row, so a passage in many documents
+    is reported for each of them and not for each pair.  Letters A-Z compare as lower case.  Null and empty texts and rows
     without an id have no passages; rows that share an id count as one document, whose
     passages are those found in any of them.
     """
     found = document_seeds(docs)
-    shared = (found.groupBy("seed").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("most"))
-              .where("other_id < most").select("seed", "other_id"))
-    places = written(found.join(shared, "seed").groupBy("seed", "doc_id", "other_id").agg(F.min("place").alias("place")), "shared-seeds")
-    firsts = places.where("doc_id = other_id").select("seed", F.col("place").alias("other_place"))
-    links = (places.where("doc_id != other_id").join(firsts, "seed").groupBy("doc_id", "other_id")
-             .agg(F.collect_list(F.struct("place", "other_place")).alias("links")).where(F.size("links") > 1))
+    shared = (found.groupBy("seed").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+              .where("least < most").select("seed"))
+    places = written(found.join(shared, "seed").distinct(), "shared-seeds")
+    links = (links_to_first(places, ["seed"], ["place"])
+             .union(links_to_first(places, ["seed", "next_seed"], ["place", "next_place"]))
+             .groupBy("doc_id", "other_id").agg(F.collect_set("link").alias("links")).where(F.size("links") > 1))
 
     def chain(doc_id, other_id, links):
         for found in chains([(x["place"], x["other_place"]) for x in links]):

@@ -26,6 +26,15 @@ def test_planted_passages(spark):
     assert rest[2].n_chars == len(rest[2].text) and rest[1].seed == "x"
 
 
+def test_passages_of_lines_that_also_stand_elsewhere(spark):
+    lines = [[prose(1000 + 8 * p + i, 8) for i in range(8)] for p in range(60)]
+    rows = [(i, "\n".join(f"{passage[i]}\n{prose(5000 + 8 * p + i, 30)}" for p, passage in enumerate(lines)), "en", "s", 1) for i in range(8)]
+    rows += [(first + p, "\n".join([prose(9000 + first + p, 60), *passage, prose(11000 + first + p, 60)]), "en", "s", 1)
+             for p, passage in enumerate(lines) for first in (100, 200)]
+    found = {(r.doc_id, r.other_id) for r in repeated_passages(spark.createDataFrame(rows, DOC)).collect()}
+    assert found == {(200 + p, 100 + p) for p in range(60)}
+
+
 def test_odd_rows_and_empty_table(docs, no_docs):
     found = repeated_passages(docs)
     assert {(r.doc_id, r.other_id) for r in found.collect()} == {(4, 0)}
