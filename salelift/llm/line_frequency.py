@@ -68,14 +68,15 @@ def frequent_lines(docs: DataFrame) -> DataFrame:
     """(key, frequent, lost_words): for each document with lines above the limits, their hashes and all words in them.
 
     ``docs`` has key, source and text.  Equal texts count as one document, so copies of a
-    document do not turn its lines into furniture.  Rows without a source form one host.
+    document neither turn its lines into furniture nor hide that of the others.  Rows
+    without a source form one host.
     """
-    host = F.struct("source").alias("host")
-    held = (docs.select("key", host, F.xxhash64("text").alias("content"), F.explode(F.split("text", "\n")).alias("line"))
+    host, content = F.struct("source").alias("host"), F.xxhash64("text").alias("content")
+    held = (docs.select("key", host, content, F.explode(F.split("text", "\n")).alias("line"))
             .select("key", "host", "content", line_hash(F.col("line")).alias("hash"), F.size(words(F.col("line"))).alias("words"))
             .where(F.col("words").between(1, FURNITURE_WORDS)))
     held = written(held, "document-lines")
-    hosts = docs.groupBy(host).agg(F.count("*").alias("documents"))
+    hosts = docs.select(host, content).distinct().groupBy("host").agg(F.count("*").alias("documents"))
     recurring = (held.groupBy("host", "hash").agg(F.countDistinct("content").alias("holders")).where(F.col("holders") > LINE_DOCUMENTS)
                  .join(hosts, "host").where(F.col("holders") > LINE_SHARE * F.col("documents")).select("host", "hash"))
     # Repeated rows share a key: each of their lines is counted as often as one of the rows holds it.

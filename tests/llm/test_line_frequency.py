@@ -39,5 +39,14 @@ def test_documents_emptied_of_recurring_lines_are_rejected(spark):
     assert kept == {r[0] for r in rows if r[0] >= 100}
 
 
+def test_copies_do_not_hide_the_lines_of_other_documents(spark):
+    menu = "\n".join(prose(700 + i, 10) for i in range(8))
+    n = LINE_DOCUMENTS + 5
+    rows = [(i, f"{menu}\n{prose(i, 20)}", "en", "host", 1) for i in range(n)]
+    rows += [(100 + i, prose(9, 70), "en", "host", 1) for i in range(25 * n)]
+    kept = {r.doc_id for r in judge(spark.createDataFrame(rows, DOC)).where("kept").collect()}
+    assert kept == {r[0] for r in rows if r[0] >= 100}
+
+
 def test_empty_table(no_docs):
     assert judge(no_docs).count() == 0
