@@ -24,8 +24,8 @@ from salelift.llm.common import map_rows, map_slices, read, whole_text, written
 SEED_WORDS, STRETCH = 5, 16
 #: Shortest passage in words, and the share of its shingles that must agree.
 PASSAGE_WORDS, SIMILARITY = 50, 0.8
-#: Cost of each word between two seeds of a chain, where a seed counts 1; a gap of over 40 words on both sides ends a chain.
-GAP_COST = 1 / 80
+#: Worth of a seed in a chain, where each word between two seeds costs 1; a gap of over 40 words on both sides ends a chain.
+SEED_WORTH = 80
 #: Words to skip on both sides where an alignment goes on after a change.
 HOPS = ((1, 1), (1, 0), (0, 1), (2, 2), (2, 0), (0, 2), (2, 1), (1, 2), (3, 3))
 #: Words beside a chain into which its alignment may reach.
@@ -48,15 +48,25 @@ def shingles(hashes: np.ndarray) -> np.ndarray:
 
 
 def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest shingle of every stretch and its place, in the order of the text; of repeated ones the first."""
+    """The smallest shingle of every stretch and its place, in the order of the text.
+
+    Where few words repeat over and over, one of their equal shingles is enough for a stretch.
+    """
     mixed = shingles(hashes)
     if len(mixed) > STRETCH:
         windows = np.lib.stride_tricks.sliding_window_view(mixed, STRETCH)
         places = np.unique(np.arange(len(windows)) + windows.argmin(axis=1))
     else:
         places = np.array([mixed.argmin()] if len(mixed) else [], dtype=np.int64)
-    places = places[np.sort(np.unique(mixed[places], return_index=True)[1])]
-    return mixed[places].view(np.int64), places.astype(np.int32)
+    values = mixed[places]
+    if (values[1:] == values[:-1]).any():
+        kept = []
+        for i in range(len(places)):
+            between = 0 < i < len(places) - 1 and values[i - 1] == values[i] == values[i + 1]
+            if not between or places[i + 1] - places[kept[-1]] > STRETCH:
+                kept.append(i)
+        places, values = places[kept], values[kept]
+    return values.view(np.int64), places.astype(np.int32)
 
 
 def document_seeds(docs: DataFrame) -> DataFrame:
@@ -74,12 +84,13 @@ def document_seeds(docs: DataFrame) -> DataFrame:
                     known[word] = xxhash.xxh64_intdigest(word)
                 hashes, places = seeds(np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words)))
                 if len(hashes):
-                    yield doc_id, hashes, places, hashes[1:], places[1:]
+                    yield doc_id, hashes, places
         return find
 
-    found = map_slices(docs.where("doc_id is not null").select("doc_id", whole_text()), prepare,
-                       "doc_id bigint, seed array<bigint>, place array<int>, next_seed array<bigint>, next_place array<int>")
-    return found.select("doc_id", F.inline(F.arrays_zip("seed", "place", "next_seed", "next_place")))
+    found = written(map_slices(docs.where("doc_id is not null").select("doc_id", whole_text()), prepare,
+                               "doc_id bigint, seed array<bigint>, place array<int>"), "seeds")
+    following = {f"next_{name}": F.slice(name, F.lit(2), F.size(name)) for name in ("seed", "place")}
+    return found.withColumns(following).select("doc_id", F.inline(F.arrays_zip("seed", "place", *following)))
 
 
 class FenwickMaximum:
@@ -109,10 +120,10 @@ def chains(links: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     for i, (here, there) in enumerate(links):
         while waiting and links[waiting[0]][0] < here:  # links at the same place cannot follow each other
             j = waiting.pop(0)
-            tree.update(rank[links[j][1]], (score[j] + GAP_COST * sum(links[j]), j))
+            tree.update(rank[links[j][1]], (score[j] + sum(links[j]), j))
         best, j = tree.up_to(rank[there] - 1)
-        gain = best - GAP_COST * (here + there)
-        score.append(1 + max(gain, 0.0))
+        gain = best - here - there
+        score.append(SEED_WORTH + max(gain, 0))
         before.append(j if gain > 0 else -1)
         waiting.append(i)
     found, used = [], set()
@@ -199,7 +210,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Gives doc_id, first and last (words from 0, last excluded), other_id with its span, and
     ``similarity``, the share of five-word shingles in common (0.8 or more).  Documents
     link to the first that holds a seed or two seeds in a row, so a passage in many documents
-    is reported for each of them and not for each pair.  Letters A-Z compare as lower case.  Null and empty texts and rows
+    is reported for each of them and not for each pair.  A passage that a document holds
+    several times is reported at each place, always with its first place in the other one.  Letters A-Z compare as lower case.  Null and empty texts and rows
     without an id have no passages; rows that share an id count as one document, whose
     passages are those found in any of them.
     """

@@ -35,6 +35,18 @@ def test_passages_of_lines_that_also_stand_elsewhere(spark):
     assert found == {(200 + p, 100 + p) for p in range(60)}
 
 
+def test_every_copy_within_a_document(spark):
+    notice, few = prose(78, 55), "one two three " * 60
+    texts = {1: [prose(301, 70), notice, prose(302, 70)], 2: [prose(303, 52), notice, notice, prose(304, 90), notice],
+             3: [prose(305, 60), few], 4: [prose(306, 70), few]}
+    docs = spark.createDataFrame([(i, "\n".join(t), "en", "s", 1) for i, t in texts.items()], DOC)
+    found = repeated_passages(docs)
+    got = {(r.first, r.last, r.other_first, r.other_last) for r in found.where("doc_id = 2").collect()}
+    assert got == {(first, first + 55, 70, 125) for first in (52, 107, 252)}
+    rest = {r.doc_id: r.text.split() for r in without_passages(docs, found).collect()}
+    assert rest[2] == prose(303, 52).split() + prose(304, 90).split() and rest[4] == prose(306, 70).split()
+
+
 def test_odd_rows_and_empty_table(docs, no_docs):
     found = repeated_passages(docs)
     assert {(r.doc_id, r.other_id) for r in found.collect()} == {(4, 0)}
