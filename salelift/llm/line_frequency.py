@@ -1,7 +1,7 @@
 """Quality rules for documents, with lines that recur across a host's documents taken out.
 
-Menus, notices and other page furniture show as short lines that many documents of one
-host share.  Lines are normalised and hashed, and the distinct documents of each host that
+Menus, notices and other page furniture show as lines, short or long, that many documents
+of one host share.  Lines are normalised and hashed, and the distinct documents of each host that
 hold a line are counted.  Lines above the limits are removed, and a document that loses
 most of its words with them is rejected.  Everything is built-in SQL expressions.
 """
@@ -17,9 +17,7 @@ SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 #: Fewest words of a document, and the largest share of them in repeated three-word windows.
 LEAST_WORDS, MOST_REPEATED = 50, 0.5
-#: A recurring line has up to so many words, ...
-FURNITURE_WORDS = 20
-#: ... and more than so many, and more than this share, of its host's documents hold it.
+#: More than so many, and more than this share, of its host's documents hold a recurring line.
 LINE_DOCUMENTS, LINE_SHARE = 20, 0.05
 #: A document must keep this share of its words.
 LEAST_KEPT = 0.5
@@ -74,7 +72,7 @@ def frequent_lines(docs: DataFrame) -> DataFrame:
     host, content = F.struct("source").alias("host"), F.xxhash64("text").alias("content")
     held = (docs.select("key", host, content, F.explode(F.split("text", "\n")).alias("line"))
             .select("key", "host", "content", line_hash(F.col("line")).alias("hash"), F.size(words(F.col("line"))).alias("words"))
-            .where(F.col("words").between(1, FURNITURE_WORDS)))
+            .where("words > 0"))
     held = written(held, "document-lines")
     hosts = docs.select(host, content).distinct().groupBy("host").agg(F.count("*").alias("documents"))
     recurring = (held.groupBy("host", "hash").agg(F.countDistinct("content").alias("holders")).where(F.col("holders") > LINE_DOCUMENTS)

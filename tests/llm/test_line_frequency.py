@@ -1,4 +1,4 @@
-"""Text measures equal plain counting; recurring short lines are removed and emptied documents rejected."""
+"""Text measures equal plain counting; recurring lines are removed and emptied documents rejected."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import re
 from collections import Counter
 
 from llm_data import DOC, doc_rows, prose
-from salelift.llm.line_frequency import LINE_DOCUMENTS, judge
+from salelift.llm.line_frequency import LINE_DOCUMENTS, cleaned, judge
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -48,5 +48,13 @@ def test_copies_do_not_hide_the_lines_of_other_documents(spark):
     assert kept == {r[0] for r in rows if r[0] >= 100}
 
 
+def test_long_recurring_lines_count(spark):
+    footer = prose(800, 60)
+    n = LINE_DOCUMENTS + 5
+    rows = [(i, f"{prose(i, 30 if i % 2 else 90)}\n{footer}", "en", "host", 1) for i in range(n)]
+    texts = {r.doc_id: r.text for r in cleaned(spark.createDataFrame(rows, DOC)).collect()}
+    assert texts == {i: prose(i, 90) for i in range(0, n, 2)}
+
+
 def test_empty_table(no_docs):
     assert judge(no_docs).count() == 0
