@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,3 +78,16 @@ def map_rows(df: DataFrame, prepare: Callable[[], Callable], schema: str) -> Dat
         return lambda *columns: (out for values in zip(*columns) for out in function(*values))
 
     return map_slices(df, prepare_slices, schema)
+
+
+def map_stream(df: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+    """Apply a Python function to each partition's rows in their order, as one stream of tuples."""
+    arrow = to_arrow_schema(T.StructType.fromDDL(schema))
+
+    def run(batches):
+        rows = (row for batch in batches for start in range(0, batch.num_rows, ROWS_PER_SLICE)
+                for row in zip(*(c.to_pylist() for c in batch.slice(start, ROWS_PER_SLICE).columns)))
+        for out in batched(function(rows), ROWS_PER_SLICE):
+            yield pa.RecordBatch.from_arrays([pa.array(values, type=field.type) for values, field in zip(zip(*out), arrow)], schema=arrow)
+
+    return df.mapInArrow(run, schema)
