@@ -6,7 +6,10 @@ collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from salelift.session import reuse
+from salelift.sources.named_files import content_hashes, file_list, read_streams
 
 
 def distinct_keys(df: DataFrame, col: str, name: str = "app_id") -> DataFrame:
@@ -32,19 +35,16 @@ def reconcile_keys(source: DataFrame, output: DataFrame, key: str = "app_id") ->
     return both.select(key, side.alias("side")).filter(F.col("side").isNotNull())
 
 
-def duplicate_files(spark, directory: str, url_template: str = "{name}") -> DataFrame:
-    """Every member of each group of byte-identical files in a folder, with a refetch URL.
+def duplicate_files(spark: SparkSession, directory: str) -> DataFrame:
+    """Every member of each group of byte-identical files in a folder, empty files included; none is kept as the original.
 
-    Files are read as binary; only SHA-256 digests are shuffled and counted, then joined
-    back to the file list.  ``url_template`` may use ``{name}`` (the file name) or
-    ``{app_id}`` (the name up to its first dot).
+    Columns: file_name, n_bytes, content_hash (SHA-256 in hex) and group_size.  Files are
+    first compared by length: only those whose length occurs twice are opened, and hashed as
+    streams.
     """
-    files = (spark.read.format("binaryFile").load(directory)
-             .select("path", F.element_at(F.split("path", "/"), -1).alias("name"),
-                     F.sha2("content", 256).alias("content_hash")))
-    groups = (files.groupBy("content_hash").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
-              .filter(F.col("group_size") >= 2))
-    name_id = F.substring_index("name", ".", 1)
-    url = F.regexp_replace(F.regexp_replace(F.lit(url_template), r"\{app_id\}", name_id), r"\{name\}", F.col("name"))
-    return files.join(groups, "content_hash").select("path", "name", "content_hash", "group_size",
-                                                     url.alias("refetch_url"))
+    files = file_list(spark, directory)
+    lengths = files.groupBy("length").count().where("count > 1").select("length")
+    alike = files.join(lengths, "length", "left_semi").repartition("name")
+    hashed = reuse(read_streams(alike, content_hashes, "n_bytes bigint, content_hash string").withColumnRenamed("name", "file_name"))
+    groups = hashed.groupBy("content_hash").agg(F.count("*").alias("group_size")).where("group_size > 1")
+    return hashed.join(groups, "content_hash").select("file_name", "n_bytes", "content_hash", "group_size")

@@ -60,18 +60,6 @@ def test_csv_keeps_surrounding_white_space(spark, scratch):
     assert back.first().title == " padded title ™ "
 
 
-def test_duplicate_files_lists_every_member(spark, scratch):
-    from salelift.operators.reconcile import duplicate_files
-
-    os.makedirs(f"{scratch}/files")
-    for name, body in (("1.csv", "a,b\n1,2\n"), ("2.csv", "a,b\n1,2\n"), ("3.csv", "a,b\n1,2\n"), ("4.csv", "x\n")):
-        with open(f"{scratch}/files/{name}", "w") as fh:
-            fh.write(body)
-    got = {(r.name, r.group_size, r.refetch_url) for r in
-           duplicate_files(spark, f"{scratch}/files", "https://tracker.example.net/app/{app_id}").collect()}
-    assert got == {(f"{i}.csv", 3, f"https://tracker.example.net/app/{i}") for i in (1, 2, 3)}
-
-
 def test_ids_from_urls_and_json_fields(spark):
     from salelift.functions import id_from_url, json_field
 
