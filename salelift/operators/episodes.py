@@ -61,13 +61,14 @@ def historical_low_flag(df: DataFrame, key: str = "app_id", order: str = "index"
     return F.when(earlier_min.isNull() | (F.col(price) < earlier_min), 1).otherwise(0)
 
 
-def sale_episodes(timeline: DataFrame) -> DataFrame:
+def sale_episodes(timeline: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each price rise with both neighbours becomes a sale episode.
 
     The sale runs from the previous change to this rise; the "normal" period after it
     runs to the next change.  Gains, day counts and daily rates are computed for both,
     ``discount`` becomes the previous row's (the sale's) discount, and ``historical_low``
-    flags strict record-low sale prices among all episodes of the game.
+    flags strict record-low sale prices among all episodes of the game.  Further columns of
+    the rise's row can be kept.
     """
     rises = timeline.filter(F.col("discount") < 0).dropna(subset=TIMELINE_COLUMNS)
     days_inc = F.datediff("date", "prev_date")
@@ -88,9 +89,9 @@ def sale_episodes(timeline: DataFrame) -> DataFrame:
         F.col("price").alias("sale_price"),
         daily_rate(F.col("total_reviews") - F.col("prev_total_reviews"), days_inc).alias("total_increase_rate"),
         daily_rate(F.col("next_total_reviews") - F.col("total_reviews"), days_norm).alias("total_normal_rate"),
-        price_band("price").alias("sale_price_scale"),
+        price_band("price").alias("sale_price_scale"), *keep,
     )
-    return ep.withColumn("historical_low", historical_low_flag(ep)).select(*EPISODE_COLUMNS)
+    return ep.withColumn("historical_low", historical_low_flag(ep)).select(*EPISODE_COLUMNS, *keep)
 
 
 def record_lows(episodes: DataFrame) -> DataFrame:
@@ -105,3 +106,36 @@ def first_per_sale_price(episodes: DataFrame) -> DataFrame:
     first = F.min_by(F.struct("index", "date"), F.col("index")).alias("f")
     return (episodes.groupBy("app_id", "sale_price").agg(first)
             .select("app_id", "sale_price", F.col("f.index").alias("index"), F.col("f.date").alias("date")))
+
+
+def whole_sales(timeline: DataFrame) -> DataFrame:
+    """Stepped cuts and rises merged into whole sales, one row each, with review rates during and after the sale.
+
+    A sale is an unbroken run of cuts and the run of rises right after it; it begins with
+    the last cut from a price that is reached again, as earlier cuts were permanent.  All
+    windows follow one game's changes, so the changes are shuffled once.
+    """
+    changes = Window.partitionBy("app_id").orderBy("date")
+    sale = Window.partitionBy("app_id", "sale")
+    moves = timeline.where("discount != 0").withColumn("cut", F.col("discount") > 0)
+    opens = F.col("cut") & ~F.coalesce(F.lag("cut").over(changes), F.lit(False))
+    moves = moves.withColumn("opens", opens).withColumn("sale", F.sum(F.col("opens").cast("int")).over(changes))
+    moves = moves.withColumns({"end_price": F.max_by("price_change_to", F.when(~F.col("cut"), F.col("date"))).over(sale), "first_date": F.min("date").over(sale)})
+    from_regular = F.when(F.col("cut") & (F.col("price") >= F.col("end_price")), F.col("date"))
+    moves = moves.withColumn("start_date", F.coalesce(F.max(from_regular).over(sale), "first_date"))
+    start, last_rise = F.when(F.col("date") == F.col("start_date"), F.col("date")), F.when(~F.col("cut"), F.col("date"))
+    whole = moves.where("sale > 0").groupBy("app_id", "sale").agg(
+        F.first("start_date").alias("start_date"), F.max(last_rise).alias("end_date"),
+        F.count_if(F.col("cut") & (F.col("date") >= F.col("start_date"))).cast("int").alias("n_cuts"),
+        F.max_by("price", start).alias("regular_price"), F.max_by("price_change_to", F.when(F.col("cut"), F.col("date"))).alias("sale_price"),
+        F.first("end_price").alias("end_price"), F.max_by("total_reviews", start).alias("start_reviews"),
+        F.max_by("total_reviews", last_rise).alias("end_reviews"), F.first("first_date").alias("first_date"),
+        F.min_by("total_reviews", "date").alias("first_reviews"))
+    order = Window.partitionBy("app_id").orderBy("sale")
+    next_date, next_reviews = (F.lead(c).over(order) for c in ("first_date", "first_reviews"))
+    rated = whole.withColumns({
+        "sale_rate": daily_rate(F.col("end_reviews") - F.col("start_reviews"), F.datediff("end_date", "start_date")),
+        "normal_rate": daily_rate(next_reviews - F.col("end_reviews"), F.datediff(next_date, "end_date"))})
+    return rated.where("end_date IS NOT NULL").select(
+        "app_id", "start_date", "end_date", "n_cuts", "regular_price", "sale_price", "end_price", "sale_rate", "normal_rate",
+        (F.col("sale_rate") - F.col("normal_rate")).alias("effect_min"))

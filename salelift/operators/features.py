@@ -187,6 +187,12 @@ def model_feature_columns(features: DataFrame) -> list[str]:
     return MODEL_FEATURES + tag_columns(features)
 
 
+def training_deviations(split: DataFrame, features: list[str]) -> dict[str, float]:
+    """Each feature's sample standard deviation over the training rows; 0 where it is undefined."""
+    found = split.filter("is_train").agg(*[F.stddev_samp(F.col(f).cast("double")).alias(f) for f in features]).first()
+    return {f: float(found[f]) if found[f] is not None and found[f] == found[f] else 0.0 for f in features}
+
+
 def scaled_features(split: DataFrame, features: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
     """Each feature divided by its sample standard deviation over training rows (no centring);
     0 when that deviation is 0 or undefined.  The key column ``index`` stays the row's
@@ -195,14 +201,9 @@ def scaled_features(split: DataFrame, features: list[str], keep: tuple[str, ...]
     The deviations come from one aggregate (one value per feature) and are applied as
     literals, the same way a fitted scaler model applies them.
     """
-    stats = (split.filter("is_train")
-             .agg(*[F.stddev_samp(F.col(f).cast("double")).alias(f) for f in features]).first())
+    deviations = training_deviations(split, features)
     cols = []
     for f in features:
-        s = stats[f] if stats is not None else None
         out = f"{f}_scaled" if f in ("app_id", "index", "is_train") else f
-        if s is None or s != s or s == 0:
-            cols.append(F.lit(0.0).alias(out))
-        else:
-            cols.append((F.col(f).cast("double") / F.lit(float(s))).alias(out))
+        cols.append((F.col(f).cast("double") / F.lit(deviations[f]) if deviations[f] else F.lit(0.0)).alias(out))
     return split.select("app_id", "index", "is_train", *keep, *cols)

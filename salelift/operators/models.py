@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 _GROUP = "_group"
 #: Partition summaries merged by one task at either level of the merge.
@@ -233,6 +233,40 @@ def fit_tree_model(train: DataFrame, features: list[str], label: str, kind: str
     return Pipeline(stages=[assembler, est]).fit(train.withColumn(label, F.col(label).cast("double")))
 
 
+def adjusted_difference(rows: DataFrame, treated: str, traits: list[str], labels: list[str], penalty: float = 0.005) -> DataFrame:
+    """How much higher each label's mean is where ``treated`` is 1, plainly and weighted by the inverse chance of being treated.
+
+    The chance comes from a logistic regression on the traits, scaled to unit deviation, that
+    minimises the mean log loss plus ``penalty`` times the sum of squared weights.  Weighting
+    by it makes both groups resemble all rows in these traits, so what they differ in by
+    nature no longer counts as an effect; traits that are not listed still can.  The
+    differences are null when a group is empty.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    sizes = rows.agg(F.count_if(F.col(treated) == 1).alias("low"), F.count_if(F.col(treated) == 0).alias("other")).first()
+    if 0 in sizes:
+        empty = [(label, sizes["low"], sizes["other"], None, None) for label in labels]
+        return rows.sparkSession.createDataFrame(empty, "label string, n_low bigint, n_other bigint, plain_difference double, adjusted_difference double")
+    described = VectorAssembler(inputCols=traits, outputCol="_traits").transform(rows)
+    # The library halves its penalty and scales the features itself.
+    chance = LogisticRegression(featuresCol="_traits", labelCol=treated, regParam=2 * penalty, tol=1e-12, maxIter=1_000, probabilityCol="_chance",
+                                rawPredictionCol="_raw", predictionCol="_guess").fit(described)
+    p = vector_to_array("_chance")[1]
+    weighted = chance.transform(described).withColumn("_weight", F.when(F.col(treated) == 1, 1 / p).otherwise(1 / (1 - p)))
+
+    def difference(label: str, weight: Column) -> Column:
+        means = [F.sum(F.when(F.col(treated) == group, F.col(label) * weight)) / F.sum(F.when(F.col(treated) == group, weight)) for group in (1, 0)]
+        return means[0] - means[1]
+
+    each = [F.struct(F.lit(label).alias("label"), F.count_if(F.col(treated) == 1).alias("n_low"), F.count_if(F.col(treated) == 0).alias("n_other"),
+                     difference(label, F.lit(1.0)).alias("plain_difference"), difference(label, F.col("_weight")).alias("adjusted_difference"))
+            for label in labels]
+    return weighted.agg(F.array(*each).alias("r")).select(F.explode("r").alias("r")).select("r.*")
+
+
 MODEL_METRIC_SCHEMA = T.StructType([
     T.StructField("n_train", T.LongType()), T.StructField("n_test", T.LongType()),
     T.StructField("rmse", T.DoubleType()), T.StructField("mae", T.DoubleType()),

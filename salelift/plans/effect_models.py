@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from salelift.operators import features as fops
-from salelift.operators import models
-from salelift.plans.features import sale_features
-from salelift.session import reuse
+from salelift.operators import kept_models, models
+from salelift.plans.episodes import daily_episode_stages
+from salelift.plans.features import game_tags, sale_features
+from salelift.session import checkpoint_root, reuse
+from salelift.sources.tables import read_table
 
 LABELS = ["effect_min", "effect_plus"]
 
@@ -74,6 +77,38 @@ def write_sale_effect_linear_models(spark: SparkSession, data_dir: str, out_dir:
      .coalesce(1).write.mode("overwrite").parquet(out_dir))
 
 
+def keep_effect_models(split: DataFrame, path: str) -> None:
+    """Fit both least-squares models and store them with weights in the features' own units."""
+    fits, names = fit_linear_effects(split)["fits"], fops.model_feature_columns(split)
+    deviations = fops.training_deviations(split, names)
+
+    def unscaled(weights):
+        return weights and [float(w) / deviations[f] if deviations[f] else 0.0 for f, w in zip(names, weights)]
+
+    kept_models.write_models(split.sparkSession, [(label, names, unscaled(fits[label]["weights"]), fits[label]["intercept"]) for label in LABELS], path)
+
+
+def score_sales(features: DataFrame, path: str) -> DataFrame:
+    """The stored models' predictions beside each sale's own effects."""
+    kept = kept_models.read_models(features.sparkSession, path)
+    return features.select("app_id", "index", *LABELS, *(kept_models.predicted(features, kept[label]).alias(f"predicted_{label}") for label in LABELS))
+
+
+def predicted_sale_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effects that the kept models predict for the sales of games with daily prices, which the change log lacks."""
+    path = f"{checkpoint_root(spark)}/effect-models-{uuid.uuid4().hex}"
+    keep_effect_models(_split(spark, data_dir), path)
+    _, _, episodes = daily_episode_stages(read_table(spark, data_dir, "price_history"), read_table(spark, data_dir, "game_reviews"))
+    return score_sales(fops.sale_features(episodes, game_tags(spark, data_dir), with_uid=False), path)
+
+
+def record_low_adjusted_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a record-low price adds to a sale's effects, plainly and adjusted for the kinds of games and sales that reach one."""
+    sales = reuse(sale_features(spark, data_dir, with_uid=False).where("index > 1"))
+    traits = [f for f in fops.model_feature_columns(sales) if f not in ("historical_low", "days")]
+    return models.adjusted_difference(sales, "historical_low", traits, LABELS)
+
+
 def fit_forest_effects(split: DataFrame, seed: int = 1339) -> dict:
     """Regression forests (20 trees, depth 5) for both effects on unscaled training features."""
     feats = fops.model_feature_columns(split)

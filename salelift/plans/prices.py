@@ -76,6 +76,11 @@ def change_log_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_log_rule_counts(read_table(spark, data_dir, "price_changes"))
 
 
+def price_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each game's latest price compares with its whole price history, to buy now or wait."""
+    return ops.price_standing(read_table(spark, data_dir, "price_history"))
+
+
 # Latest scrape per game and day, then rows whose next day's price differs.
 PRICE_CHANGE_EXTRACTION_SQL = """
 WITH ranked AS (
@@ -143,3 +148,14 @@ n AS (
 SELECT rule, CAST(n AS BIGINT) AS n FROM n UNPIVOT (n FOR rule IN (zero_old_price, missing_owners, fractional_owners,
   no_reviews, totals_mismatch, reviews_decrease, chain_break, tiny_move))
 """
+
+# Each game's days beside its latest price.
+PRICE_STANDING_SQL = "WITH" + _q.PRICE_CHANGE_CTES + """,
+days AS (SELECT *, last_value(price) OVER (PARTITION BY app_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS latest,
+                min(price) OVER (PARTITION BY app_id) AS lowest
+         FROM ph_daily WHERE price IS NOT NULL)
+SELECT app_id, count(*) AS n_days, max(date) AS last_date, any_value(latest) AS price, any_value(lowest) AS lowest_price,
+       max(date) FILTER (price = lowest) AS lowest_date, count(*) FILTER (price <= latest) / count(*) AS share_at_or_below,
+       max(date) FILTER (price < latest) AS last_cheaper_date
+FROM days GROUP BY app_id
+"""

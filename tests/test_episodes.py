@@ -73,3 +73,17 @@ def test_zero_old_price_row_is_dropped_before_indexing(spark):
     rows = [(1, d(2020, 1, 1), 0.0, 5.0, 1, 1), (1, d(2020, 1, 2), 5.0, 4.0, 2, 1)]
     tl = episodes.change_timeline(_changes(spark, rows)).collect()
     assert [(r.date, r["index"], r.discount) for r in tl] == [(d(2020, 1, 2), 1, 20)]
+
+
+def test_stepped_cuts_and_rises_form_whole_sales(spark):
+    """A permanent cut, a sale in two steps down and two up, a lone rise, and a cut that is still open."""
+    from salelift.operators.episodes import change_timeline, whole_sales
+
+    prices = [(1, 20.0, 15.0, 0), (10, 15.0, 10.0, 100), (12, 10.0, 5.0, 120), (14, 5.0, 8.0, 160), (20, 8.0, 15.0, 200), (40, 15.0, 12.0, 240)]
+    rows = [(7, dt.date(2020, 1, 1) + dt.timedelta(days), 1.0, old, new, 1.0, reviews, 0, 0, 5) for days, old, new, reviews in prices]
+    rows += [(8, dt.date(2020, 1, 1), 1.0, 5.0, 9.0, 1.0, 0, 0, 0, 5), (8, dt.date(2020, 1, 9), 1.0, 9.0, 5.0, 1.0, 8, 0, 0, 5),
+             (8, dt.date(2020, 1, 19), 1.0, 5.0, 9.5, 1.0, 28, 0, 0, 5)]
+    frame = spark.createDataFrame(rows, PRICE_CHANGES)
+    day = lambda n: dt.date(2020, 1, 1) + dt.timedelta(n)
+    assert sorted(map(tuple, whole_sales(change_timeline(frame)).collect())) == [
+        (7, day(10), day(20), 2, 15.0, 5.0, 15.0, 10.0, 2.0, 8.0), (8, day(8), day(18), 1, 9.0, 5.0, 9.5, 2.0, None, None)]
