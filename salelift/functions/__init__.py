@@ -3,7 +3,7 @@
 from salelift.functions.prices import daily_rate, discount_pct, price_band, price_ratio_pct, round_half_away, sale_effects
 from salelift.functions.dates import date_to_epoch, midnight_utc, utc_day, year_of
 from salelift.functions.text import (
-    clean_text, id_after_app, id_from_filename, id_from_url, join_tags, json_field, parse_count, parse_price, split_tags,
+    id_after_app, id_from_filename, id_from_url, parse_count, parse_price,
     url_for_id, whole_number,
 )
 from salelift.functions.hashing import hash_bucket_pct
@@ -11,6 +11,6 @@ from salelift.functions.hashing import hash_bucket_pct
 __all__ = [
     "daily_rate", "discount_pct", "price_band", "price_ratio_pct", "round_half_away", "sale_effects",
     "date_to_epoch", "midnight_utc", "utc_day", "year_of",
-    "clean_text", "id_after_app", "id_from_filename", "id_from_url", "json_field", "join_tags", "parse_count", "parse_price", "split_tags",
+    "id_after_app", "id_from_filename", "id_from_url", "parse_count", "parse_price",
     "url_for_id", "whole_number", "hash_bucket_pct",
 ]

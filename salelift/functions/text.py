@@ -29,11 +29,6 @@ def parse_price(text) -> Column:
     return plain_number(F.regexp_replace(_col(text), r"^\s*\p{Sc}\s*", ""))
 
 
-def clean_text(text) -> Column:
-    """Remove white space (Unicode included) at both ends; ``trim`` only removes spaces."""
-    return F.regexp_replace(_col(text), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
-
-
 def id_after_app(url) -> Column:
     """The digits right after the first 'app/' in a URL; null when there are none."""
     u = _col(url)
@@ -53,12 +48,6 @@ def id_from_url(url, last_segment: bool = False) -> Column:
     return F.coalesce(by_app, F.when(tail != "", tail.try_cast("bigint")))
 
 
-def json_field(body, path: str) -> Column:
-    """The text at a JSON path such as '$.query_summary.total_reviews'; null when absent
-    or when the body is not valid JSON."""
-    return F.get_json_object(_col(body), path)
-
-
 def id_from_filename(name) -> Column:
     """The text of a file name up to its first dot, e.g. '107800.csv' -> '107800'."""
     return F.substring_index(_col(name), ".", 1)
@@ -68,13 +57,3 @@ def url_for_id(template: str, app_id) -> Column:
     """Fill ``{app_id}`` in a URL template with an id."""
     head, _, tail = template.partition("{app_id}")
     return F.concat(F.lit(head), _col(app_id).cast("string"), F.lit(tail))
-
-
-def split_tags(text) -> Column:
-    """Comma-separated ids to an array, spaces around commas trimmed, empty items dropped."""
-    return F.array_remove(F.split(F.trim(_col(text)), r"\s*,\s*"), "")
-
-
-def join_tags(ids) -> Column:
-    """An id array as comma-joined text."""
-    return F.array_join(_col(ids), ",")

@@ -1,78 +1,10 @@
-"""Generic DataFrame steps the jobs are built from: projection, typing, row filters,
-first/last per key, membership flags, unions and ordered reports."""
+"""Ranked rows per group."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
-def project_columns(df: DataFrame, mapping: dict[str, str | Column]) -> DataFrame:
-    """Select and rename: ``{"new_name": "old_name" or Column}``, in mapping order."""
-    return df.select(*[(F.col(src) if isinstance(src, str) else src).alias(dst) for dst, src in mapping.items()])
-
-
-def coerce_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Cast columns; text that does not fit the type becomes null instead of failing."""
-    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
-
-
-def drop_incomplete(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Drop rows with a null in any of ``cols`` (all columns by default)."""
-    return df.dropna(subset=cols)
-
-
-def fill_missing(df: DataFrame, value: float, cols: list[str] | None = None) -> DataFrame:
-    """Replace nulls of numeric columns with a constant."""
-    return df.fillna(value, subset=cols)
-
-
-def keep_nonzero(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Keep rows where every one of ``cols`` is non-zero (a null fails the test too)."""
-    return df.filter(reduce(lambda a, b: a & b, [F.col(c) != 0 for c in cols]))
-
-
-def exclude_tags(df: DataFrame, col: str, ids: list[str]) -> DataFrame:
-    """Drop exploded tag rows whose (trimmed) id is listed."""
-    return df.filter(~F.trim(F.col(col)).isin(ids))
-
-
-def filter_by_sign(df: DataFrame, col: str, sign: int) -> DataFrame:
-    """Keep rows whose ``col`` is above 0 (sign 1) or below 0 (sign -1)."""
-    return df.filter(F.col(col) > 0 if sign > 0 else F.col(col) < 0)
-
-
-def first_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """One row per key: the one with the smallest ``order`` (combines map-side)."""
-    others = [c for c in df.columns if c not in keys]
-    pick = F.min_by(F.struct(*others), F.struct(F.col(order), *[F.col(c) for c in others])).alias("_r")
-    return df.groupBy(*keys).agg(pick).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])
-
-
-def last_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """One row per key: the one with the greatest ``order`` (combines map-side)."""
-    others = [c for c in df.columns if c not in keys]
-    pick = F.max_by(F.struct(*others), F.struct(F.col(order), *[F.col(c) for c in others])).alias("_r")
-    return df.groupBy(*keys).agg(pick).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])
-
-
-def flag_members(df: DataFrame, keys: list[str], members: DataFrame, name: str = "flag") -> DataFrame:
-    """Add ``name`` = 1 when the row's keys occur in ``members``, else 0 (a join, not a list)."""
-    marks = members.select(*keys).distinct().withColumn("_hit", F.lit(1))
-    return df.join(marks, keys, "left").withColumn(name, F.coalesce("_hit", F.lit(0))).drop("_hit")
-
-
-def union_entities(frames: list[DataFrame]) -> DataFrame:
-    """Stack per-entity results by column name, keeping duplicates."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def sorted_report(df: DataFrame, keys: list[str]) -> DataFrame:
-    """A small report sorted ascending by its group keys."""
-    return df.orderBy(*keys)
-
-
 def top_per_group(df: DataFrame, group: str, order: list[Column], k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows per group in ``order``, ranked from 1.
 
@@ -81,10 +13,3 @@ def top_per_group(df: DataFrame, group: str, order: list[Column], k: int, name:
     """
     ranked = df.withColumn(name, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
     return ranked.filter(F.col(name) <= k)
-
-
-def preview(df: DataFrame, order: list[str], n: int = 20, where: Column | None = None) -> DataFrame:
-    """The first ``n`` rows in ``order``, optionally filtered (pushed to the scan when it can)."""
-    if where is not None:
-        df = df.filter(where)
-    return df.orderBy(*order).limit(n)

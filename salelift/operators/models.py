@@ -200,16 +200,6 @@ def run_concurrently(fn, items: list, max_workers: int = 8) -> list:
         return list(pool.map(fn, items))
 
 
-def assemble_features(df: DataFrame, cols: list[str] | None = None, exclude: tuple[str, ...] = (),
-                      output: str = "features") -> DataFrame:
-    """Pack named numeric columns (or all but ``exclude``) into one vector column; rows with
-    a null feature are skipped."""
-    from pyspark.ml.feature import VectorAssembler
-
-    use = cols if cols is not None else [c for c in df.columns if c not in exclude]
-    return VectorAssembler(inputCols=use, outputCol=output, handleInvalid="skip").transform(df)
-
-
 def fit_simple_linear(df: DataFrame, x: str, y: str, group: str | None = None) -> DataFrame:
     """Least-squares line of ``y`` on ``x`` (slope, intercept) per group in one aggregate;
     null when fewer than two rows or ``x`` is constant."""

@@ -1,52 +1,20 @@
 """Crawled HTML pages: listing tables and detail-page breakdown sections.
 
-Tables, rows and cells are located with regular expressions evaluated in the JVM
-(``regexp_extract_all`` inside higher-order functions), which suits the flat markup of
-these pages.  Only the final cell text goes through Python, in Arrow batches, to remove
-tags, decode HTML entities and strip white space the way a browser shows the text.
+Pages pass through an HTML parser once, in Arrow batches; pages that do not even mention
+the wanted class never leave the JVM.
 """
 
 from __future__ import annotations
 
-import html as _html
-import re as _re
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F
 
 from salelift.functions import id_after_app, parse_price
-
-# A class attribute value holding a token, whatever the quoting of the attribute.
-_CLASS = r"""\bclass\s*=\s*(?:"[^"]*(?<![\w-]){tok}(?![\w-])[^"]*"|'[^']*(?<![\w-]){tok}(?![\w-])[^']*')"""
-APP_TABLE = r"(?is)<table\b[^>]*" + _CLASS.format(tok="app-table") + r"[^>]*>(.*?)</table\s*>"
-BREAKDOWN = r"(?is)<section\b[^>]*" + _CLASS.format(tok="breakdown") + r"[^>]*>(.*?)</section\s*>"
-ROW = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
-CELL = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]\s*>"
-HREF = r"""(?is)<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)')"""
-
-_TAG = _re.compile(r"<[^>]*>")
-
-
-@F.pandas_udf(T.StringType())
-def cell_text(cells: pd.Series) -> pd.Series:
-    """Visible text of an HTML fragment: tags removed, entities decoded, ends stripped."""
-    return cells.map(lambda s: None if s is None else _html.unescape(_TAG.sub("", s)).strip())
-
-
-def table_rows(fragment: Column, min_cells: int) -> Column:
-    """Rows after the header row that have at least ``min_cells`` cells, as
-    structs (html, cells) in document order."""
-    rows = F.regexp_extract_all(fragment, F.lit(ROW), 1)
-    body = F.slice(rows, 2, F.greatest(F.size(rows) - 1, F.lit(0)))
-    with_cells = F.transform(body, lambda r: F.struct(r.alias("html"),
-                                                      F.regexp_extract_all(r, F.lit(CELL), 1).alias("cells")))
-    return F.filter(with_cells, lambda r: F.size(r["cells"]) >= min_cells)
+from salelift.functions.html_tables import LISTING_CLASS, SECTION_CLASS, page_tables
 
 
-def _first_href(row_html: Column) -> Column:
-    quoted = F.regexp_extract(row_html, HREF, 1)
-    single = F.regexp_extract(row_html, HREF, 2)
-    return F.when(quoted != "", quoted).when(single != "", single)
+def body_rows(rows: Column, min_cells: int) -> Column:
+    """Rows after the header row that have at least ``min_cells`` cells, in page order."""
+    return F.filter(F.slice(rows, 2, F.greatest(F.size(rows) - 1, F.lit(0))), lambda row: F.size(row["cells"]) >= min_cells)
 
 
 def extract_catalog(pages: DataFrame, free_price: float | None = None) -> DataFrame:
@@ -57,19 +25,13 @@ def extract_catalog(pages: DataFrame, free_price: float | None = None) -> DataFr
     Columns: page_id, position (kept rows from 1), id, title, url, price, discount,
     popularity.  Rows with fewer than five cells are skipped.
     """
-    table = F.regexp_extract(F.col("html"), APP_TABLE, 1)
-    has_table = F.col("html").rlike(APP_TABLE)
-    rows = (pages.filter(has_table)
-            .select("page_id", F.posexplode(table_rows(table, 5)).alias("pos", "row")))
-    cells = rows.select("page_id", (F.col("pos") + 1).cast("int").alias("position"),
-                        F.col("row.cells").alias("c"), _first_href(F.col("row.html")).alias("href"))
-    text = cells.select("page_id", "position",
-                        cell_text(F.col("c")[1]).alias("title"), cell_text(F.col("c")[2]).alias("price_text"),
-                        cell_text(F.col("c")[3]).alias("discount"), cell_text(F.col("c")[4]).alias("popularity"),
-                        cell_text(F.col("href")).alias("url"))
+    listings = pages.filter(F.contains("html", F.lit(LISTING_CLASS))).select("page_id", page_tables("html")["listing"].alias("rows"))
+    rows = listings.select("page_id", F.posexplode(body_rows(F.col("rows"), 5)).alias("pos", "row"))
+    text = rows.select("page_id", (F.col("pos") + 1).cast("int").alias("position"), F.col("row.href").alias("url"),
+                       *(F.col("row.cells")[i].alias(name) for i, name in enumerate(["title", "price_text", "discount", "popularity"], 1)))
+    free = F.when(F.lower("price_text") == "free", F.lit(free_price).cast("double"))
     return text.select("page_id", "position", id_after_app("url").alias("id"), "title", "url",
-                       F.when(F.lower("price_text") == "free", F.lit(free_price).cast("double")).otherwise(parse_price("price_text")).alias("price"),
-                       "discount", "popularity")
+                       free.otherwise(parse_price("price_text")).alias("price"), "discount", "popularity")
 
 
 def catalog_difference(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -88,9 +50,8 @@ def catalog_difference(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def breakdown_sections(pages: DataFrame) -> DataFrame:
-    """Pages with their breakdown sections (array of inner HTML) and section count."""
-    sections = F.regexp_extract_all(F.col("html"), F.lit(BREAKDOWN), 1)
-    return pages.select("page_id", "url", sections.alias("sections"))
+    """Pages that may hold breakdown sections, each as its rows of cells."""
+    return pages.filter(F.contains("html", F.lit(SECTION_CLASS))).select("page_id", "url", page_tables("html")["sections"].alias("sections"))
 
 
 def extract_section_log(pages: DataFrame, section: int, names: list[str]) -> DataFrame:
@@ -100,14 +61,14 @@ def extract_section_log(pages: DataFrame, section: int, names: list[str]) -> Dat
     ``names`` as text; position numbers kept rows from 1.
     """
     secs = breakdown_sections(pages).filter(F.size("sections") == 2)
-    rows = secs.select("page_id", F.posexplode(table_rows(F.col("sections")[section], 4)).alias("pos", "row"))
+    rows = secs.select("page_id", F.posexplode(body_rows(F.col("sections")[section], 4)).alias("pos", "row"))
     return rows.select("page_id", (F.col("pos") + 1).cast("int").alias("position"),
-                       *[cell_text(F.col("row.cells")[i]).alias(n) for i, n in enumerate(names)])
+                       *[F.col("row.cells")[i].alias(n) for i, n in enumerate(names)])
 
 
 def page_app_ids(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     """Detail pages (at least one breakdown section) resolved to a catalog game by URL id."""
-    detail = pages.filter(F.col("html").rlike(BREAKDOWN)).select("page_id", id_after_app("url").alias("app_id"))
+    detail = breakdown_sections(pages).filter(F.size("sections") > 0).select("page_id", id_after_app("url").alias("app_id"))
     ids = catalog.select(F.col("id").alias("app_id"))
     return detail.join(ids, "app_id", "left_semi").select("page_id", "app_id")
 

@@ -20,10 +20,12 @@ STATUS_ORDER = ["retry", "failed", "incomplete", "unreleased", "accepted"]
 def only_document(body: str, schema: DataType) -> Column:
     """A body parsed as exactly one JSON document; null if it is none, more than one, or followed by other text.
 
-    The parser stops after the first document, so the body is read as the inside of a list.
+    The parser stops after the first document, so the body is read as the inside of a list
+    and must also be possible inside an object: other text could only end one of the two.
     """
     documents = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), ArrayType(schema), {"allowSingleQuotes": "false"})
-    return F.when(F.size(documents) == 1, documents[0])
+    inside_object = F.json_object_keys(F.concat(F.lit('{"document":'), F.col(body), F.lit("}")))
+    return F.when((F.size(documents) == 1) & (F.size(inside_object) == 1), documents[0])
 
 
 def parse_app_details(details: DataFrame) -> DataFrame:

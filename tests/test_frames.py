@@ -1,4 +1,4 @@
-"""Generic frame steps on small invented rows."""
+"""The first rows of each group, on small invented rows."""
 
 from __future__ import annotations
 
@@ -7,37 +7,8 @@ from pyspark.sql import functions as F
 from salelift.operators import frames
 
 
-def test_first_and_last_per_key(spark):
-    df = spark.createDataFrame([(1, 3, "c"), (1, 1, "a"), (1, 2, "b"), (2, 5, "x")], "k long, o long, v string")
-    assert {(r.k, r.v) for r in frames.first_per_key(df, ["k"], "o").collect()} == {(1, "a"), (2, "x")}
-    assert {(r.k, r.v) for r in frames.last_per_key(df, ["k"], "o").collect()} == {(1, "c"), (2, "x")}
-
-
-def test_flag_members_marks_keys_found_elsewhere(spark):
-    df = spark.createDataFrame([(1,), (2,), (3,)], "app_id long")
-    members = spark.createDataFrame([(2,), (2,), (9,)], "app_id long")
-    got = {r.app_id: r.flag for r in frames.flag_members(df, ["app_id"], members).collect()}
-    assert got == {1: 0, 2: 1, 3: 0}
-
-
-def test_row_filters(spark):
-    df = spark.createDataFrame([(1, 0, " 51"), (2, None, "3"), (3, 4, "53 "), (4, -2, "7")], "id long, x long, g string")
-    assert [r.id for r in frames.keep_nonzero(df, ["x"]).orderBy("id").collect()] == [3, 4]
-    assert [r.id for r in frames.exclude_tags(df, "g", ["51", "53"]).orderBy("id").collect()] == [2, 4]
-    assert [r.id for r in frames.filter_by_sign(df, "x", -1).collect()] == [4]
-    assert [r.id for r in frames.drop_incomplete(df).orderBy("id").collect()] == [1, 3, 4]
-
-
-def test_coerce_and_project(spark):
-    df = spark.createDataFrame([("12", "x"), ("n/a", "y")], "a string, b string")
-    got = frames.project_columns(frames.coerce_types(df, {"a": "bigint"}), {"n": "a", "label": F.upper("b")})
-    assert [tuple(r) for r in got.collect()] == [(12, "X"), (None, "Y")]
-
-
-def test_top_per_group_and_preview(spark):
+def test_top_per_group(spark):
     df = spark.createDataFrame([(g, v) for g in (1, 2) for v in range(10)], "g int, v int")
     top = frames.top_per_group(df, "g", [F.col("v").desc()], 3)
     assert sorted((r.g, r.v, r["rank"]) for r in top.collect()) == [
         (1, 7, 3), (1, 8, 2), (1, 9, 1), (2, 7, 3), (2, 8, 2), (2, 9, 1)]
-    assert [r.v for r in frames.preview(df, ["v"], 2, F.col("g") == 2).collect()] == [0, 1]
-    assert frames.union_entities([df, df]).count() == 40

@@ -56,9 +56,6 @@ def test_text_helpers(spark):
     assert _one(spark, sf.parse_count("t"), schema, ("12.5",)) is None
     assert _one(spark, sf.parse_price("t"), schema, ("$9.99",)) == 9.99
     assert _one(spark, sf.parse_price("t"), schema, ("Free",)) is None
-    assert _one(spark, sf.clean_text("t"), schema, ("  Title \t",)) == "Title"
-    assert _one(spark, sf.split_tags("t"), schema, (" 1, 23 ,,4 ",)) == ["1", "23", "4"]
-    assert _one(spark, sf.join_tags(F.array(F.lit("1"), F.lit("2"))), schema, ("x",)) == "1,2"
     assert _one(spark, sf.id_from_filename("t"), schema, ("107800.csv",)) == "107800"
     assert _one(spark, sf.url_for_id("https://x.example.com/a/{app_id}/b", F.lit(5)), schema, ("x",)) == \
         "https://x.example.com/a/5/b"

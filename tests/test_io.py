@@ -60,12 +60,9 @@ def test_csv_keeps_surrounding_white_space(spark, scratch):
     assert back.first().title == " padded title ™ "
 
 
-def test_ids_from_urls_and_json_fields(spark):
-    from salelift.functions import id_from_url, json_field
-
-    df = spark.createDataFrame([("https://s.example.com/app/730/x/", '{"a": {"b": 3}}'),
-                                ("https://s.example.com/games/440", "not json"),
-                                ("https://s.example.com/app/x/", None)], "url string, body string")
-    got = df.select(id_from_url("url").alias("a"), id_from_url("url", True).alias("b"),
-                    json_field("body", "$.a.b").alias("c")).collect()
-    assert [tuple(r) for r in got] == [(730, 730, "3"), (None, 440, None), (None, None, None)]
+def test_ids_from_urls(spark):
+    from salelift.functions import id_from_url
+
+    df = spark.createDataFrame([("https://s.example.com/app/730/x/",), ("https://s.example.com/games/440",), ("https://s.example.com/app/x/",)], "url string")
+    got = df.select(id_from_url("url").alias("a"), id_from_url("url", True).alias("b")).collect()
+    assert [tuple(r) for r in got] == [(730, 730), (None, 440), (None, None)]

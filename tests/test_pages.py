@@ -35,6 +35,24 @@ HEADER_ONLY = DETAIL.split("<section")[0] + "<section" + DETAIL.split("<section"
     """<section class="breakdown"><table><tr><th>Sale</th></tr></table></section>"""
 
 
+NESTED = """<!-- <table class="app-table"><tr><th>old</th></tr><tr><td>0<td>gone<td>$1<td><td>1</tr></table>
+<section class="breakdown"></section> --><script>var t = '<table class="app-table">';</script>
+<TABLE CLASS='x app-table'><tr><th>#<th>Game<th>Price<th>Discount<th>Popularity
+<tr><td>1<td><a name=top></a><table><tr><td>in<td>ner</table> One<td>$1.50<td><td>5
+<tr><td>2</td><td><a title="a > b" href="/app/20/">Two</a></td><td>Free</td><td></td></section><td>6</td></tr></TABLE>"""
+
+
+def test_nested_and_commented_out_tables(spark):
+    df = _pages(spark, [(1, "https://tracker.example.net/app/10/", NESTED)])
+    got = [tuple(r)[1:] for r in pages.extract_catalog(df).orderBy("position").collect()]
+    assert got == [(1, None, "inner One", None, 1.5, "", "5"), (2, 20, "Two", "/app/20/", None, "", "6")]
+    assert pages.page_app_ids(df, spark.createDataFrame([(10,)], "id long")).count() == 0
+    inner = DETAIL.replace("<i>$3.74</i>", "<table><tr><td>$3<td>.74<tr><td>a<td>b<td>c<td>d</table>").replace("<section", "<!-- <section class='breakdown'> --><section")
+    log = pages.extract_section_log(_pages(spark, [(1, "u", inner)]), 0, ["date", "price", "gain", "discount"])
+    assert [tuple(r)[1:] for r in log.orderBy("position").collect()] == [
+        (1, "Apr 17, 2015", "$14.99", "—", ""), (2, "Apr 23, 2015", "$3.74abcd", "-11.25", "-75%")]
+
+
 def _pages(spark, items):
     t = dt.datetime(2022, 12, 1)
     return spark.createDataFrame([(pid, url, t, html) for pid, url, html in items], STORE_PAGES)

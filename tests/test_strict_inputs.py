@@ -20,11 +20,12 @@ def test_long_lines_are_parsed(spark):
 
 def test_only_whole_json_documents_are_accepted(spark):
     good = '{"10": {"success": true, "data": {"genres": [{"id": "1", "description": "Action"}]}}}'
-    bodies = [good, good + " trailing", good + good, good.replace('"', "'"), good[:-2], good + "," + good]
+    bodies = [good, good + " trailing", good + good, good.replace('"', "'"), good[:-2], good + "," + good,
+              good + "] more", good + "} more", good + ', "11": {}', good + "], [1", good + '}, {"11": 1', f"[{good}]", f" {good}\n"]
     rows = spark.createDataFrame([(i, 10, dt.datetime(2020, 1, 1), b) for i, b in enumerate(bodies)],
                                  "fetch_id long, app_id long, fetched_at timestamp, body string")
     got = {r.fetch_id: r.status for r in payloads.parse_app_details(rows).collect()}
-    assert got == {0: "accepted", 1: "failed", 2: "failed", 3: "failed", 4: "failed", 5: "failed"}
+    assert got == {i: "accepted" if i in (0, len(bodies) - 1) else "failed" for i in range(len(bodies))}
 
 
 def test_numbers_that_only_a_cast_accepts(spark):
