@@ -2,8 +2,9 @@
 
 Seeds are five-word shingles, of which each stretch of text keeps the one with the
 smallest hash.  A seed that several documents share links each of them to the first, so
-links grow with the copies and not with their pairs.  Two seeds in a row do the same, as
-seeds in common lines lead to documents that share nothing else.  The links of two
+links grow with the copies and not with their pairs.  So do seeds that follow each other
+at the same distance, two, four and six in a row, as single seeds may all lead to documents
+that hold another piece of a passage and nothing else.  The links of two
 documents that lie in the same order and close together form a chain; a Fenwick tree finds
 the best one before each link.  Chains are then aligned word by word on the texts themselves.
 """
@@ -22,6 +23,8 @@ from salelift.llm.common import map_rows, map_slices, read, whole_text, written
 
 #: Words in a seed, and shingles of which one seed is kept.
 SEED_WORDS, STRETCH = 5, 16
+#: Seeds in a row that link documents as single ones do; six span about as many words as the shortest passage.
+RUNS = (2, 4, 6)
 #: Shortest passage in words, and the share of its shingles that must agree.
 PASSAGE_WORDS, SIMILARITY = 50, 0.8
 #: Worth of a seed in a chain, where each word between two seeds costs 1; a gap of over 40 words on both sides ends a chain.
@@ -70,7 +73,7 @@ def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def document_seeds(docs: DataFrame) -> DataFrame:
-    """(doc_id, seed, place, next_seed, next_place) for the seeds of every text; rows without an id have none."""
+    """(doc_id, seed, place, runs) for the seeds of every text, each run as (key, end); rows without an id have none."""
 
     def prepare():
         known = {}
@@ -89,8 +92,11 @@ def document_seeds(docs: DataFrame) -> DataFrame:
 
     found = written(map_slices(docs.where("doc_id is not null").select("doc_id", whole_text()), prepare,
                                "doc_id bigint, seed array<bigint>, place array<int>"), "seeds")
-    following = {f"next_{name}": F.slice(name, F.lit(2), F.size(name)) for name in ("seed", "place")}
-    return found.withColumns(following).select("doc_id", F.inline(F.arrays_zip("seed", "place", *following)))
+    later = {f"{name}_{run}": F.slice(name, F.lit(run), F.size(name)) for run in RUNS for name in ("seed", "place")}
+    runs = [F.struct(F.xxhash64(F.lit(run), "seed", f"seed_{run}", F.col(f"place_{run}") - F.col("place")).alias("key"), F.col(f"place_{run}").alias("end"))
+            for run in RUNS]
+    return (found.withColumns(later).select("doc_id", F.inline(F.arrays_zip("seed", "place", *later)))
+            .select("doc_id", "seed", "place", F.array(*runs).alias("runs")))
 
 
 class FenwickMaximum:
@@ -195,13 +201,16 @@ def align(a: list[bytes], b: list[bytes], chain: list[tuple[int, int]]):
         passage, common = (i, i + length, j, j + length) if i is not None else None, shingled
 
 
-def links_to_first(places: DataFrame, key: list[str], ends: list[str]) -> DataFrame:
-    """(doc_id, other_id, link): links each row to the document of smallest id with the same key, where that stands first in it."""
-    firsts = (places.groupBy(key).agg(F.min(F.struct("doc_id", *ends)).alias("other"), F.max("doc_id").alias("most"))
-              .where("other.doc_id < most").drop("most"))
+def first_holders(places: DataFrame, key: str, ends: list[str]) -> DataFrame:
+    """Each key that several documents hold, with the document of smallest id and where the key first stands in it."""
+    return (places.groupBy(key).agg(F.min(F.struct("doc_id", *ends)).alias("other"), F.max("doc_id").alias("most"))
+            .where("other.doc_id < most").drop("most"))
+
+
+def links_to_first(held: DataFrame, ends: list[str]) -> DataFrame:
+    """(doc_id, other_id, link) from rows beside their key's first holder, a link for each end."""
     links = F.array(*(F.struct(F.col(end).alias("place"), F.col(f"other.{end}").alias("other_place")) for end in ends))
-    return (places.join(written(firsts, "first-places"), key).where("doc_id != other.doc_id")
-            .select("doc_id", F.col("other.doc_id").alias("other_id"), F.explode(links).alias("link")))
+    return held.where("doc_id != other.doc_id").select("doc_id", F.col("other.doc_id").alias("other_id"), F.explode(links).alias("link"))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -209,18 +218,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     Gives doc_id, first and last (words from 0, last excluded), other_id with its span, and
     ``similarity``, the share of five-word shingles in common (0.8 or more).  Documents
-    link to the first that holds a seed or two seeds in a row, so a passage in many documents
+    link to the first that holds a seed or a run of seeds, so a passage in many documents
     is reported for each of them and not for each pair.  A passage that a document holds
-    several times is reported at each place, always with its first place in the other one.  Letters A-Z compare as lower case.  Null and empty texts and rows
+    several times is reported at each place, always with its first place in the other one.
+    Letters A-Z compare as lower case.  Null and empty texts and rows
     without an id have no passages; rows that share an id count as one document, whose
     passages are those found in any of them.
     """
     found = document_seeds(docs)
-    shared = (found.groupBy("seed").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-              .where("least < most").select("seed"))
-    places = written(found.join(shared, "seed").distinct(), "shared-seeds")
-    links = (links_to_first(places, ["seed"], ["place"])
-             .union(links_to_first(places, ["seed", "next_seed"], ["place", "next_place"]))
+    places = written(found.join(first_holders(found, "seed", ["place"]), "seed"), "shared-seeds")
+    runs = places.select("doc_id", "place", F.inline("runs")).where("end is not null")
+    held = runs.join(written(first_holders(runs, "key", ["place", "end"]), "first-runs"), "key")
+    links = (links_to_first(places, ["place"]).union(links_to_first(held, ["place", "end"]))
              .groupBy("doc_id", "other_id").agg(F.collect_set("link").alias("links")).where(F.size("links") > 1))
 
     def chain(doc_id, other_id, links):

@@ -35,6 +35,17 @@ def test_passages_of_lines_that_also_stand_elsewhere(spark):
     assert found == {(200 + p, 100 + p) for p in range(60)}
 
 
+def test_passages_whose_pieces_stand_in_earlier_documents(spark):
+    rows = []
+    for p in range(20):
+        passage = prose(20_000 + p, 80).split()
+        texts = [passage[start:start + 40] for start in range(0, 41, 10)] + [passage, passage]
+        rows += [(100 * p + i, " ".join([*prose(30_000 + 100 * p + i, 60).split(), *text, *prose(40_000 + 100 * p + i, 60).split()]), "en", "s", 1)
+                 for i, text in enumerate(texts)]
+    found = repeated_passages(spark.createDataFrame(rows, DOC)).collect()
+    assert {(r.doc_id, r.other_id) for r in found if (r.first, r.last) == (60, 140)} == {(100 * p + 6, 100 * p + 5) for p in range(20)}
+
+
 def test_every_copy_within_a_document(spark):
     notice, few = prose(78, 55), "one two three " * 60
     texts = {1: [prose(301, 70), notice, prose(302, 70)], 2: [prose(303, 52), notice, notice, prose(304, 90), notice],
