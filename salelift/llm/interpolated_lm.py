@@ -32,6 +32,8 @@ COUNTED, LEFT_OUT, SCORED = 0, 1, 2
 #: Steps per doubling at which probabilities are grouped while the weights are fitted, and rounds of fitting.
 STEPS, ROUNDS = 4, 60
 
+#: Bytes of a count over the whole corpus, enough for 280,000 billion.
+COUNT_BYTES = 6
 #: The bit of a key that tells pairs from words.
 PAIR_BIT = np.uint64(1 << 39)
 
@@ -133,13 +135,13 @@ def answer(questions: pd.DataFrame, ranges: int) -> pd.DataFrame:
     sizes = [len(k) // 6 for k in questions["keys"]]
     parts = np.repeat(questions["part"].to_numpy(), sizes)
     times = np.concatenate([from_planes(c, np.uint32) for c in questions["counts"]])
-    counted, left_out = (np.bincount(place, np.where(parts == part, times, 0), len(keys)).astype(np.uint32) for part in (COUNTED, LEFT_OUT))
+    counted, left_out = (np.bincount(place, np.where(parts == part, times, 0), len(keys)).astype(np.uint64) for part in (COUNTED, LEFT_OUT))
     total, pair_bit = counted + left_out, PAIR_BIT << np.uint64(ranges.bit_length() - 1) >> np.uint64(16)
     seen = int(((total > 0) & (keys & pair_bit == 0)).sum())
     places = np.split(place, np.cumsum(sizes)[:-1])
     return pd.DataFrame({
-        "block": questions["block"], "hash_range": questions["hash_range"], "counts": [to_planes(total[p]) for p in places],
-        "counted": [to_planes(counted[p]) if part == LEFT_OUT else None for p, part in zip(places, questions["part"])],
+        "block": questions["block"], "hash_range": questions["hash_range"], "counts": [to_planes(total[p])[:COUNT_BYTES * len(p)] for p in places],
+        "counted": [to_planes(counted[p])[:COUNT_BYTES * len(p)] if part == LEFT_OUT else None for p, part in zip(places, questions["part"])],
         "distinct_words": [seen] + [0] * (len(questions) - 1)})
 
 
@@ -151,7 +153,7 @@ def frequency_class(count: np.ndarray) -> np.ndarray:
 def block_counts(block: pd.DataFrame, answers: pd.DataFrame, column: str) -> tuple[np.ndarray, ...]:
     """Training counts of each word of a block, of the word before it, and of the two as a pair."""
     words, hashes = block["words"].iloc[0], block["hashes"].iloc[0]
-    total = np.concatenate([from_planes(c, np.uint32) for c in answers.sort_values("hash_range")[column]])
+    total = np.concatenate([from_planes(c, np.uint64, COUNT_BYTES) for c in answers.sort_values("hash_range")[column]])
     word, pair = np.split(total[np.unique(np.concatenate(block_keys(words, hashes)), return_inverse=True)[1]], 2)
     end = word[from_planes(words, np.int32) == 0][:1]
     return word, np.concatenate([end, word[:-1]]), pair

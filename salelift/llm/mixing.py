@@ -28,15 +28,20 @@ ROUNDS, CLOSE_ENOUGH = 20, 1e-4
 
 
 def word_features(words: pa.Array) -> np.ndarray:
-    """A number below FEATURES for each word, from its first eight bytes; -1 for empty words."""
+    """A number below FEATURES for each word, hashed from all its bytes, eight at a time; -1 for empty words."""
     starts = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
     letters = np.zeros(starts[-1] + 8, np.uint8)
     letters[:starts[-1]] = np.frombuffer(words.buffers()[2] or b"", np.uint8)[:starts[-1]]
-    beginnings = np.ndarray(len(letters) - 7, "<u8", letters, strides=(1,))[starts[:-1]]  # eight bytes from any position on
-    lengths = np.diff(starts)
-    beginnings &= np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)[np.minimum(lengths, 8)]
-    mixed = (beginnings ^ (beginnings >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
-    return np.where(lengths > 0, (mixed >> np.uint64(40)).astype(np.int64) % FEATURES, -1)
+    eight_from = np.ndarray(len(letters) - 7, "<u8", letters, strides=(1,))
+    masks = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+    mixed, open_words, at, left = np.zeros(len(words), np.uint64), np.arange(len(words)), starts[:-1], np.diff(starts)
+    empty = left == 0
+    while len(open_words):
+        step = mixed[open_words] ^ (eight_from[at] & masks[np.minimum(left, 8)])
+        mixed[open_words] = (step ^ (step >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
+        longer = left > 8
+        open_words, at, left = open_words[longer], at[longer] + 8, left[longer] - 8
+    return np.where(empty, -1, (mixed >> np.uint64(40)).astype(np.int64) % FEATURES)
 
 
 def describe(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -249,16 +249,16 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             if data != last[0]:
                 last[:] = data, data.lower().split()
             start = max(0, places[0] - MARGIN)
-            yield chain, side, start, [p - start for p in places], last[1][start:places[-1] + SEED_WORDS + MARGIN]
+            yield chain, side, start, [p - start for p in places], b" ".join(last[1][start:places[-1] + SEED_WORDS + MARGIN])
         return cut
 
     cuts = map_rows(asked.join(docs.select("doc_id", whole_text().alias("data")), "doc_id").select("chain", "side", "places", "data"),
-                    prepare, "chain bigint, side int, start int, places array<int>, words array<binary>")
+                    prepare, "chain bigint, side int, start int, places array<int>, words binary")
     sides = cuts.groupBy("chain").agg(*(F.first(F.when(F.col("side") == s, F.struct("start", "places", "words")), True).alias(name)
                                         for s, name in ((0, "ours"), (1, "theirs"))))
 
     def compare(chain, ours, theirs):
-        for first, last, other_first, other_last, similarity in align(ours["words"], theirs["words"], list(zip(ours["places"], theirs["places"]))):
+        for first, last, other_first, other_last, similarity in align(ours["words"].split(), theirs["words"].split(), list(zip(ours["places"], theirs["places"]))):
             yield chain, first + ours["start"], last + ours["start"], other_first + theirs["start"], other_last + theirs["start"], similarity
 
     spans = map_rows(sides.where("ours is not null and theirs is not null"), lambda: compare, f"chain bigint, {SPAN}, similarity double")
@@ -279,15 +279,18 @@ def cut_spans(text: str | None, spans: list | None) -> str | None:
     return b"".join([*out, data[end:]]).decode()
 
 
-def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
+def without_passages(docs: DataFrame, passages: DataFrame, least_words: int = 0) -> DataFrame:
     """The rows of ``docs`` with repeated passages cut out of their texts and n_chars brought up to date.
 
-    The first document to hold a passage keeps it. All other columns and all rows stay; a
-    text that is nothing but repeats becomes empty.
+    The first document to hold a passage keeps it.  All other columns stay, and all rows but
+    those that a cut leaves with fewer than ``least_words`` words; with 0, a text that is
+    nothing but repeats becomes empty.
     """
     spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("_spans"))
     cut_texts = F.pandas_udf(lambda texts, spans: pd.Series(map(cut_spans, texts, spans), index=texts.index, dtype=object), "string")
     cut = docs.join(spans, "doc_id", "left").withColumn("text", cut_texts("text", "_spans"))
+    if least_words:
+        cut = cut.where(F.col("_spans").isNull() | (F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) >= least_words))
     return cut.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))).select(docs.columns)
 
 

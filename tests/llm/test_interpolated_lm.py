@@ -6,11 +6,13 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from llm_data import DOC, doc_rows, prose
-from salelift.llm.interpolated_lm import COUNTED, LEFT_OUT, SCORED, score_texts
+from salelift.llm.interpolated_lm import COUNT_BYTES, COUNTED, LEFT_OUT, SCORED, answer, from_planes, score_texts, shortened, to_planes
 
 
 def tokens(text):
@@ -35,3 +37,10 @@ def test_single_word_scores_equal_plain_counts(spark):
 
 def test_empty_table(no_docs):
     assert score_texts(no_docs, F.lit(COUNTED)).count() == 0
+
+
+def test_counts_beyond_four_billion():
+    keys = shortened(np.array([5 << 40, 9 << 40], dtype=np.uint64), 8)
+    asked = pd.DataFrame([(0, block, COUNTED, keys, to_planes(np.array([3_000_000_000, 1], dtype=np.uint32))) for block in range(3)],
+                         columns=["hash_range", "block", "part", "keys", "counts"])
+    assert from_planes(answer(asked, 8)["counts"][0], np.uint64, COUNT_BYTES).tolist() == [9_000_000_000, 3]

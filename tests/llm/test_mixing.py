@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from llm_data import DOC, doc_rows
-from salelift.llm.mixing import mix
+from salelift.llm.mixing import FEATURES, mix, word_features
 
 WORDS = {"a": "red blue green yellow black".split(), "b": "uno dos tres cuatro cinco".split()}
 
@@ -33,3 +34,10 @@ def test_without_labels_or_texts(spark, docs, no_docs):
     none = spark.createDataFrame([], "text string, domain string")
     assert {r.copies for r in mix(docs, none).collect()} == {1}
     assert mix(no_docs, none).count() == 0
+
+
+def test_features_tell_words_by_all_their_letters():
+    words = ["international", "internationales", "internationalisation", "inter", "internat", "internatx", "", "x" * 100_000, "x" * 100_001, "é" * 9]
+    alone = [int(word_features(pa.array([w]))[0]) for w in words]
+    assert word_features(pa.array(["skipped", *words]).slice(1)).tolist() == alone
+    assert alone[6] == -1 and len(set(alone)) == len(words) and max(alone) < FEATURES

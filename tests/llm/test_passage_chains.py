@@ -24,6 +24,7 @@ def test_planted_passages(spark):
     rest = {r.doc_id: r for r in without_passages(docs, found).collect()}
     assert rest[1].text == planted()[0][1] and rest[2].text.split() == prose(102, 62).split() + prose(202, 50).split()
     assert rest[2].n_chars == len(rest[2].text) and rest[1].seed == "x"
+    assert {r.doc_id for r in without_passages(docs, found, 113).collect()} == {1, 3, 4, 5}
 
 
 def test_passages_of_lines_that_also_stand_elsewhere(spark):
