@@ -1,7 +1,9 @@
 """From raw documents to token ids: quality rules, near-duplicates, repeated passages, language mix and tokens.
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame, which is stored before
-the next one reads it.  All but the last return the columns of ``documents``.
+the next one reads it.  All but the last return the columns of ``documents``, extra ones
+included.  Null, empty and very short texts go in the first stage; rows that share an id are
+treated alike by stages that decide by id; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -28,15 +30,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leaves each repeated passage in the first document that holds it."""
-    return passage_chains.without_passages(docs, passage_chains.repeated_passages(docs))
+    """Leaves each repeated passage in the first document that holds it, and drops texts that this leaves too short."""
+    return passage_chains.without_passages(docs, passage_chains.repeated_passages(docs), least_words=passage_chains.PASSAGE_WORDS)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeats documents of languages that are below their target weight."""
     labelled = mixing.vouched_languages(docs, read(spark, data_dir, "labels"))
-    mixed = mixing.mix(docs, labelled)
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    mixed = mixing.mix(docs.select("doc_id", "text", F.struct(docs.columns).alias("row")), labelled)
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
