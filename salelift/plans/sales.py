@@ -87,10 +87,10 @@ def sale_review_curve(spark: SparkSession, data_dir: str, before: int = 14, afte
     """
     reviews = counted_reviews(read_table(spark, data_dir, "game_reviews"))
     daily = reuse(reviews.groupBy("app_id", utc_day("created_at").alias("day")).agg(F.count("*").alias("n")))
-    log = daily.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    first_day, last_day = daily.select(F.min("day")).scalar(), daily.select(F.max("day")).scalar()
     start = F.expr("date_sub(date, days_increase - 1)")
-    sales = (daily_sale_episodes(spark, data_dir).where("discount > 0").select("app_id", "historical_low", start.alias("start")).join(F.broadcast(log))
-             .where((F.date_sub("start", before) >= F.col("first_day")) & (F.date_add("start", after) <= F.col("last_day"))))
+    sales = (daily_sale_episodes(spark, data_dir).where("discount > 0").select("app_id", "historical_low", start.alias("start"))
+             .where((F.date_sub("start", before) >= first_day) & (F.date_add("start", after) <= last_day)))
     offsets = F.explode(F.sequence(F.lit(-before), F.lit(after))).alias("offset")
     days = sales.select("app_id", "historical_low", "start", offsets).withColumn("day", F.expr("date_add(start, offset)"))
     curve = days.join(daily, ["app_id", "day"], "left").groupBy("historical_low", "offset").agg(
