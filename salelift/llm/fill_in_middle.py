@@ -15,7 +15,6 @@ from itertools import chain, pairwise
 
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salelift.llm.common import map_rows, read, written
 
