@@ -4,12 +4,14 @@ Insults are disguised by putting characters between or into their letters, so wo
 compared by the gap-weighted subsequences of letters they share.  Landmarks are word
 beginnings that set toxic sentences apart in the labelled texts.  A text is described by
 the largest similarity of any of its words to each landmark, turned into coordinates by
-the Nyström method; a linear support vector machine on them gives the score.
+the Nyström method; a linear support vector machine on them gives the score.  A long word,
+such as a run of words without spaces, is compared stretch by stretch up to its end.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -24,10 +26,12 @@ TRAINING_TEXTS = 10_000
 LANDMARKS, BEGINNINGS, LEAST_TEXTS = 48, (4, 5, 6), 3
 #: Letters in a common subsequence, the weight of each letter or gap it stretches over, and the power that sharpens the kernel.
 ORDER, DECAY, POWER = 3, 0.7, 3
-#: Letters of a word that are compared, and the share of a landmark's letters that a word must hold at all.
-WORD_LETTERS, LETTERS_HELD = 16, 0.85
+#: Letters of a stretch of a word, and the share of a landmark's letters that a stretch must hold at all.
+STRETCH, LETTERS_HELD = 16, 0.85
 #: Words whose similarities a task remembers before it starts afresh.
 REMEMBERED_WORDS = 200_000
+#: Words, and stretches of them, that are looked through at once.
+WORDS_AT_ONCE = 4_096
 #: Pairs of words compared at once, few enough for the processor's cache.
 PAIRS = 1_024
 
@@ -42,10 +46,24 @@ def words_of(text: str) -> set[str]:
 
 
 def codes(words: list[str], width: int) -> np.ndarray:
-    """Code points of the words' beginnings behind a mark for the start, padded with 0."""
+    """Code points of words shorter than ``width`` behind a mark for the start, padded with 0."""
     return np.array(["^" + w for w in words], dtype=f"U{width}").view(np.uint32).reshape(-1, width)
 
 
+def stretches(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every stretch of STRETCH letters of the words, coded like words, and the number of the word that holds it.
+
+    The mark for the start counts as a letter; a shorter word is one stretch.
+    """
+    letters = np.frombuffer("".join(("^" + w).ljust(STRETCH, "\0") for w in words).encode("utf-32-le"), dtype=np.uint32)
+    every = np.lib.stride_tricks.sliding_window_view(letters, STRETCH)
+    number = np.repeat(np.arange(len(words)), [max(len(w) + 1, STRETCH) for w in words])
+    inside = np.flatnonzero(number[:len(every)] == number[STRETCH - 1:])
+    for start in range(0, len(inside), WORDS_AT_ONCE):
+        part = inside[start:start + WORDS_AT_ONCE]
+        yield every[part], number[part]
+
+
 def subsequence_kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Gap-weighted count of common subsequences of ORDER letters in each pair of coded words."""
     if len(a) > PAIRS:
@@ -69,9 +87,13 @@ def letter_sets(coded: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(bits, axis=1)
 
 
+#: The mark for the start of a word as a bit.
+START = letter_sets(codes([""], 1))[0]
+
+
 def letters_in_order(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many letters of each coded word b, from its first on, stand in a in that order."""
-    found, last = np.zeros(len(a), dtype=np.int64), b.shape[1] - 1
+    """How many letters of each coded word b, from its first on, stand in stretch a in that order; the mark stands before any stretch."""
+    found, last = np.ones(len(a), dtype=np.int64), b.shape[1] - 1
     rows = np.arange(len(a))
     for letter in a.T:
         wanted = b[rows, np.minimum(found, last)]
@@ -99,17 +121,19 @@ class Landmarks:
         return vectors @ np.diag(1 / np.sqrt(np.maximum(values, 1e-3))) @ vectors.T
 
     def _learn(self, words: list[str]) -> None:
-        for start in range(0, len(words), 4096):
-            part = words[start:start + 4096]
-            coded = codes(part, WORD_LETTERS)
-            held = np.bitwise_count(letter_sets(coded)[:, None] & self.letters[None])
-            word, mark = np.nonzero(held >= self.least)
-            inside = letters_in_order(coded[word], self.coded[mark]) >= self.in_order[mark]
-            word, mark = word[inside], mark[inside]
-            near = np.minimum(1, subsequence_kernel(coded[word], self.coded[mark]) / self.own[mark]) ** POWER
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            part = words[start:start + WORDS_AT_ONCE]
+            largest = np.zeros((len(part), len(self.coded)))
+            for coded, number in stretches(part):
+                held = np.bitwise_count((letter_sets(coded) | START)[:, None] & self.letters[None])
+                stretch, mark = np.nonzero(held >= self.least)
+                inside = letters_in_order(coded[stretch], self.coded[mark]) >= self.in_order[mark]
+                stretch, mark = stretch[inside], mark[inside]
+                near = np.minimum(1, subsequence_kernel(coded[stretch], self.coded[mark]) / self.own[mark]) ** POWER
+                np.maximum.at(largest, (number[stretch], mark), near)
             self.known.update(dict.fromkeys(part, ()))
-            for w, m, value in zip(word.tolist(), mark.tolist(), near):
-                self.known[part[w]] += ((m, float(value)),)
+            for w, m in np.argwhere(largest).tolist():
+                self.known[part[w]] += ((m, float(largest[w, m])),)
 
     def describe(self, texts: list[str]) -> np.ndarray:
         """For each text the largest similarity of any of its words to each landmark."""

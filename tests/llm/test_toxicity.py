@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from llm_data import DOC, doc_rows, prose
-from salelift.llm.toxicity import DECAY, ORDER, codes, score_toxicity, subsequence_kernel
+from salelift.llm.toxicity import DECAY, ORDER, Landmarks, codes, score_toxicity, subsequence_kernel
 
 LABEL = "doc_id bigint, toxic int, score string"
 
@@ -24,6 +24,14 @@ def test_kernel_equals_its_definition():
     assert np.allclose(got, [brute_kernel("^" + a, "^" + b) for a, b in pairs])
 
 
+def test_long_words_are_compared_to_their_end():
+    marks = Landmarks(["grobni", "flurz"])  # invented words stand for insults
+    whole = [(brute_kernel("^" + "e" * 15 + "grobnik", "^grobni") / brute_kernel("^grobni", "^grobni")) ** 3, 0]
+    texts = ["e" * 15 + "grobnik", "e" * 5_000 + "grobnik" + "e" * 20_000, " ".join("e" * 40 + "grobnik")]
+    assert np.allclose(marks.describe(texts), [whole] * 3, atol=0.01) and whole[0] > 0.3
+    assert np.allclose(marks.describe(["é" * 50_000, "grobnik"])[:, 0], [0, 1])
+
+
 def test_disguised_insults_are_found(spark):
     insults = ["grobnik", "flurzel", "snackwit"]  # invented words stand for insults
     rows, labels = [], []
