@@ -60,6 +60,33 @@ def test_gradients_match_differences():
         assert np.isclose((more - less) / 2e-5, slopes[at], rtol=1e-2, atol=1e-6)
 
 
+def test_every_labelled_window_is_trained_on(spark):
+    rows = [(i, f"see ref{i:014d} and token=t{i:014d}", None, None, None) for i in range(9_000)]
+    labelled = secret_network.labelled_windows(secret_network.find_candidates(spark.createDataFrame(rows, DOC)))
+    numbers = {r.secret: r["count"] for r in labelled.groupBy("secret").count().collect()}
+    assert numbers == {0: 9_000, 1: 9_000}
+    parts, copies = secret_network.dealt(labelled, numbers)
+    held = parts.toPandas()
+    assert copies == {0: 1, 1: 1} and held["part"].nunique() == 3 and len(set(held["window"])) == 18_000
+    coded, secret = secret_network.examples(held[held["part"] == 0])
+    seen = set()
+
+    class Watched(secret_network.Network):
+        def gradients(self, coded, secret):
+            seen.update(map(bytes, coded))
+            return [np.zeros_like(w) for w in self.weights]
+
+    Watched().fit(coded, secret)
+    assert seen == set(map(bytes, coded)) and set(map(bytes, secret_network.codes(held["window"][held["part"] == 0].tolist()))) <= seen
+
+
+def test_rare_secrets_are_in_every_part(spark):
+    rows = [(f"window {i}", int(i < 5)) for i in range(12_005)]
+    parts, copies = secret_network.dealt(spark.createDataFrame(rows, "window string, secret int"), {0: 12_000, 1: 5})
+    assert copies == {0: 1, 1: 3}
+    assert sorted(tuple(r) for r in parts.where("secret = 1").groupBy("part").count().collect()) == [(0, 5), (1, 5), (2, 5)]
+
+
 def test_finds_keys_that_no_rule_knows(spark):
     rows = [(i, f"{prose(i, 12)} password={key(i, '0123456789abcdef', 20)} {prose(i + 500, 9)}") for i in range(150)]
     rows += [(1000 + i, f"{prose(i, 9)} call 555{i:04d}{i * 7:06d} or mail{i}.example.com {prose(i + 900, 5)}") for i in range(300)]
