@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salelift.llm import byte_bpe, line_frequency, mixing, passage_chains, simhash_groups
-from salelift.llm.common import read, written
+from salelift.llm.common import batches_by_size, read, written
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -59,6 +59,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
     docs = read(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = written(stage(spark, docs, data_dir), name.replace(" ", "-"))
+    with batches_by_size(spark):
+        for name, stage in STAGES:
+            docs = written(stage(spark, docs, data_dir), name.replace(" ", "-"))
     return docs

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from llm_data import DOC, doc_rows, prose
+from salelift.llm.common import BATCH_BYTES, BATCH_SETTING
 
 
 def run(spark, scratch, rows):
@@ -39,3 +43,16 @@ def test_columns_of_documents_survive(spark, scratch):
 def test_empty_table(spark, scratch):
     assert run(spark, scratch, []).count() == 0
     assert os.path.exists(f"{scratch}/documents.parquet")
+
+
+def test_python_gets_texts_in_batches_of_bounded_size(spark, scratch, monkeypatch):
+    spark.range(0, 4_000, 1, 1).select("id", F.repeat(F.lit("long "), 2_000).alias("text")).write.parquet(scratch + "/documents.parquet")
+
+    def sizes(spark, docs, data_dir):
+        measure = lambda batches: (pa.RecordBatch.from_pydict({"size": pa.array([b.nbytes], pa.int64())}) for b in batches)
+        return docs.mapInArrow(measure, "size long")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", sizes)])
+    found = [r.size for r in corpus_pipeline.run(spark, scratch).collect()]
+    assert sum(found) > 40_000_000 and max(found) < 2 * BATCH_BYTES
+    assert spark.conf.get(BATCH_SETTING, None) is None
