@@ -21,20 +21,24 @@ REVIEW_COLUMNS = [
 ]
 
 
+VERSION_RANK = ["updated_at", "ingested_at", "voted_up"]
+
+
 def version_rank():
     """Order in which review versions win: greatest updated_at, then greatest ingested_at,
     then voted_up true."""
-    return F.struct(F.col("updated_at"), F.col("ingested_at"), F.col("voted_up"))
+    return F.struct(*[F.col(c) for c in VERSION_RANK])
 
 
 def current_reviews(reviews: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per review_id: its winning version (:func:`version_rank`), with ``columns``."""
     cols = [c for c in (columns or REVIEW_COLUMNS) if c != "review_id"]
     # Remaining ties are broken on the kept columns only, so the scan still reads no
-    # more columns than the caller asked for.
-    full_rank = F.struct(version_rank(), *[F.col(c) for c in cols])
-    winner = F.max_by(F.struct(*[F.col(c) for c in cols]), full_rank).alias("w")
-    return reviews.groupBy("review_id").agg(winner).select("review_id", *[F.col(f"w.{c}").alias(c) for c in cols])
+    # more columns than the caller asked for.  The values compared are those kept: each
+    # row, with its text, is carried once.
+    best = F.max(F.struct(version_rank().alias("rank"), *[F.col(c) for c in cols if c not in VERSION_RANK])).alias("w")
+    return reviews.groupBy("review_id").agg(best).select(
+        "review_id", *[F.col(f"w.rank.{c}" if c in VERSION_RANK else f"w.{c}").alias(c) for c in cols])
 
 
 def counted_reviews(reviews: DataFrame) -> DataFrame:

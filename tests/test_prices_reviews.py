@@ -147,3 +147,20 @@ def test_snapshot_at_cutoff_gives_zeros_for_later_reviews(spark):
     got = {r.app_id: (r.total_reviews, r.total_negative, r.review_score)
            for r in reviews.snapshot_at(spark.createDataFrame(rows, GAME_REVIEWS), "2018-07-01 00:00:00").collect()}
     assert got == {10: (0, 0, 0), 20: (1, 1, 0)}
+
+
+def test_current_reviews_carry_each_row_once(spark):
+    from salelift.operators.reviews import REVIEW_COLUMNS, current_reviews
+
+    late, early = "TIMESTAMP'2020-01-02'", "TIMESTAMP'2020-01-01'"
+    log = spark.sql(f"""
+        SELECT * FROM VALUES (1L, 5L, 'old text', true, {early}, {late}), (1L, 6L, 'new text', false, {late}, {early}),
+          (2L, 5L, 'up', true, {late}, {late}), (2L, 5L, 'down', false, {late}, {late}), (3L, 5L, NULL, true, {late}, {late}),
+          (3L, 5L, 'known', true, {late}, {late}), (4L, NULL, NULL, NULL, NULL, NULL), (NULL, 7L, 'a', true, {early}, {early}), (NULL, 7L, 'b', true, {early}, {early})
+        AS v(review_id, app_id, review, voted_up, updated_at, ingested_at)""")
+    winners = current_reviews(log, [c for c in REVIEW_COLUMNS if c in log.columns])
+    assert {(r.review_id, r.app_id, r.review, r.voted_up) for r in winners.collect()} == {
+        (1, 6, "new text", False), (2, 5, "up", True), (3, 5, "known", True), (4, None, None, None), (None, 7, "b", True)}
+    # max_by would sort and shuffle every review's text twice: as the value and within the order.
+    plan = winners._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max(" in plan and "max_by" not in plan
