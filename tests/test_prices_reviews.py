@@ -164,3 +164,20 @@ def test_current_reviews_carry_each_row_once(spark):
     # max_by would sort and shuffle every review's text twice: as the value and within the order.
     plan = winners._jdf.queryExecution().executedPlan().toString()
     assert "partial_max(" in plan and "max_by" not in plan
+
+
+def test_latest_daily_prices_carry_each_row_once(spark):
+    from salelift.operators.prices import latest_daily_prices
+
+    early, late = "TIMESTAMP'2020-01-02'", "TIMESTAMP'2020-01-03'"
+    history = spark.sql(f"""
+        SELECT app_id, DATE'2020-01-01' AS date, owners, event, '' AS link, '' AS color, price, '' AS val3, scraped_at, app_id * 10 AS crawl
+        FROM VALUES (1L, 'z', 'x', 9.0D, {early}), (1L, '10', NULL, 5.0D, {late}), (2L, '10', 'x', NULL, {late}), (2L, '10', 'x', 3.0D, {late}),
+          (3L, '9', 'x', 3.0D, {late}), (3L, '10', 'x', 3.0D, {late}), (3L, NULL, 'x', 3.0D, {late}), (4L, NULL, NULL, NULL, NULL),
+          (NULL, 'a', 'x', 1.0D, {late}), (NULL, 'b', 'x', 1.0D, {late}) AS v(app_id, owners, event, price, scraped_at)""")
+    daily = latest_daily_prices(history)
+    assert daily.columns == history.columns
+    assert {(r.app_id, r.owners, r.event, r.price, r.crawl) for r in daily.collect()} == {
+        (1, "10", None, 5.0, 10), (2, "10", "x", 3.0, 20), (3, "9", "x", 3.0, 30), (4, None, None, None, 40), (None, "b", "x", 1.0, None)}
+    plan = daily._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max(" in plan and "max_by" not in plan
